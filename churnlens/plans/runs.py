@@ -8,10 +8,13 @@ returns a lazy DataFrame (jobs that must write or fit do so and return what they
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnlens.operators import align, features, samples
+from churnlens.config import MAX_RECENT_TENURE, SCORING_CUTOFF, VALIDATION_CUTOFF
+from churnlens.operators import align, encoding, evaluation, features, recent, reports, samples, sequences
 from churnlens.plans.prepared import Prepared
-from churnlens.sources import cohort, ingest
+from churnlens.session import new_workspace
+from churnlens.sources import cohort, ingest, prep, sinks
 from churnlens.sources.tables import RawLogs
 
 
@@ -108,3 +111,175 @@ def registration_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prep(spark, data_dir).features
+
+
+def activity_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    return sequences.activity_sequences(p.samples, p.daily, p.window)
+
+
+def sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    return sequences.sequence_features(sequences.activity_sequences(p.samples, p.daily, p.window))
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.encode_categories(_prep(spark, data_dir).features)
+
+
+# Recent users ---------------------------------------------------------------------
+
+def _single(p: Prepared) -> DataFrame:
+    return recent.single_day_samples(p.users, p.daily, horizon=p.horizon, last_day=p.last_day)
+
+
+def split_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recent.split_recent(_prep(spark, data_dir).samples)
+
+
+def single_day_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single(_prep(spark, data_dir))
+
+
+def recent_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    return recent.recent_features(recent.recent_rows(p.users, _single(p)), p.daily)
+
+
+def label_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recent.tenure_rates(_single(_prep(spark, data_dir)))
+
+
+def retention_by_registration_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recent.retention_by_registration_day(_single(_prep(spark, data_dir)))
+
+
+def tenure_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recent.tenure_label_history(_single(_prep(spark, data_dir)))
+
+
+def route_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routing with model-free scores: recency for the main path, the tenure's label rate
+    for recent users."""
+    p = _prep(spark, data_dir)
+    at30 = p.features.filter(F.col("cutoff") == SCORING_CUTOFF)
+    main = at30.select("user_id", "cutoff", "tenure", evaluation.recency_score(at30).alias("score"))
+    rates = recent.tenure_rates(_single(p)).select("tenure", F.col("rate").alias("score"))
+    tenure_scores = (at30.filter(F.col("tenure") <= MAX_RECENT_TENURE).select("user_id", "cutoff", "tenure")
+                     .join(F.broadcast(rates), "tenure")
+                     .select("user_id", "cutoff", F.concat(F.lit("tenure_"), F.col("tenure")).alias("model"), "score"))
+    return recent.route_predictions(main, tenure_scores)
+
+
+# Evaluation with model-free scores -------------------------------------------------
+
+def _recency_scored(p: Prepared, cutoff: int) -> DataFrame:
+    rows = p.features.filter(F.col("cutoff") == cutoff)
+    return rows.withColumn("score", evaluation.recency_score(rows))
+
+
+def offline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.offline_metrics(_recency_scored(_prep(spark, data_dir), VALIDATION_CUTOFF))
+
+
+def recency_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = evaluation.offline_metrics(_recency_scored(_prep(spark, data_dir), VALIDATION_CUTOFF))
+    return m.select("samples", "positives", "auc")
+
+
+def metrics_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.offline_metrics(_recency_scored(_prep(spark, data_dir), VALIDATION_CUTOFF), by=["tenure"])
+
+
+def best_fscore_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.best_fscore_threshold(_recency_scored(_prep(spark, data_dir), VALIDATION_CUTOFF))
+
+
+def select_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users at or above score 0.5 at the scoring cutoff, written as the active list."""
+    active = evaluation.select_active(_recency_scored(_prep(spark, data_dir), SCORING_CUTOFF), threshold=0.5)
+    return sinks.write_predictions(active, new_workspace(spark, "active-users"))
+
+
+def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    rows = p.features.filter(F.col("cutoff") == VALIDATION_CUTOFF)
+    recency = rows.select("user_id", "cutoff", F.lit("recency").alias("model"), evaluation.recency_score(rows).alias("score"))
+    days = rows.filter(F.col("tenure") >= 3).select(
+        "user_id", "cutoff", F.lit("days").alias("model"), (F.col("all_active_days") / F.lit(14.0)).alias("score"))
+    return evaluation.blend_scores(recency.unionByName(days))
+
+
+# Reports --------------------------------------------------------------------------
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    return reports.daily_active_users(p.daily, p.users)
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    return reports.approx_daily_active_users(align.align_registration(p.activity, p.users))
+
+
+def label_summary_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.label_summary_by_cutoff(_prep(spark, data_dir).features)
+
+
+def attribute_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    return reports.attribute_label_rates(p.features, p.users)
+
+
+def silent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    return reports.silent_users(p.features, p.daily)
+
+
+def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.feature_quantile_bins(_prep(spark, data_dir).features)
+
+
+def approx_event_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_event_percentiles(_prep(spark, data_dir).daily)
+
+
+# Sinks and shared copies ------------------------------------------------------------
+
+def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency scores at the scoring cutoff written as Parquet and read back."""
+    rows = _recency_scored(_prep(spark, data_dir), SCORING_CUTOFF)
+    preds = rows.select("user_id", "cutoff", F.lit("recency").alias("model"), "score")
+    return sinks.write_predictions(preds, new_workspace(spark, "predictions"), "parquet")
+
+
+def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges two score batches (the second twice) into a keyed predictions table."""
+    p = _prep(spark, data_dir)
+    f = p.features
+    first = f.filter(F.col("cutoff").isin(VALIDATION_CUTOFF, SCORING_CUTOFF)).select(
+        "user_id", "cutoff", F.lit("recency").alias("model"), evaluation.recency_score(f).alias("score"))
+    at30 = f.filter(F.col("cutoff") == SCORING_CUTOFF)
+    second = (at30.select("user_id", "cutoff", F.lit("recency").alias("model"),
+                          (F.lit(1.0) / (F.lit(2.0) + F.col("all_recency"))).alias("score"))
+              .unionByName(at30.select("user_id", "cutoff", F.lit("days").alias("model"),
+                                       (F.col("all_active_days") / F.lit(14.0)).alias("score"))))
+    table = sinks.KeyedTable(spark, new_workspace(spark, "predictions-table"), ["user_id", "cutoff", "model"],
+                             sinks.PREDICTION_SCHEMA)
+    table.merge(first)
+    table.merge(second)
+    return table.merge(second)
+
+
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% user sample of all four logs, written; returns the sampled registrations."""
+    folder = new_workspace(spark, "sample")
+    prep.write_tables(prep.sample_users(_logs(spark, data_dir)), folder)
+    return spark.read.parquet(f"{folder}/registrations.parquet")
+
+
+def pseudonymize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four logs with salted keys for ids, written; returns the video actions."""
+    folder = new_workspace(spark, "pseudonymized")
+    prep.write_tables(prep.pseudonymize(_logs(spark, data_dir)), folder)
+    return spark.read.parquet(f"{folder}/video_actions.parquet")
