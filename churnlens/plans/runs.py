@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import MAX_RECENT_TENURE, SCORING_CUTOFF, VALIDATION_CUTOFF
+from churnlens.models import gbdt, leaves, recent_models
 from churnlens.operators import align, encoding, evaluation, features, recent, reports, samples, sequences
+from churnlens.operators.features import numeric_feature_columns
+from churnlens.plans import jobs
 from churnlens.plans.prepared import Prepared
 from churnlens.session import new_workspace
 from churnlens.sources import cohort, ingest, prep, sinks
@@ -283,3 +286,125 @@ def pseudonymize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "pseudonymized")
     prep.write_tables(prep.pseudonymize(_logs(spark, data_dir)), folder)
     return spark.read.parquet(f"{folder}/video_actions.parquet")
+
+
+# Models -------------------------------------------------------------------------------
+
+def _features_checkpointed(p: Prepared) -> DataFrame:
+    return p.features.checkpoint()
+
+
+def minimal_gbdt_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boosted-tree model fitted on the training cutoffs, scoring cutoff 30."""
+    p = _prep(spark, data_dir)
+    table = _features_checkpointed(p)
+    model = gbdt.fit_gbdt(table.filter(F.col("split") == "train"), numeric_feature_columns(table))
+    return gbdt.score_users(model, table.filter(F.col("cutoff") == SCORING_CUTOFF), "gbdt_min")
+
+
+def fit_gbdt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main boosted-tree model fitted on training rows, saved, scoring cutoff 23."""
+    p = _prep(spark, data_dir)
+    table = _features_checkpointed(p)
+    model = gbdt.fit_gbdt(table.filter(F.col("split") == "train"), numeric_feature_columns(table))
+    gbdt.save_model(model, new_workspace(spark, "gbdt-model"))
+    return gbdt.score_users(model, table.filter(F.col("cutoff") == VALIDATION_CUTOFF), "gbdt")
+
+
+def _suite_at_validation(spark: SparkSession, data_dir: str, models) -> tuple[jobs.TrainingSet, jobs.ModelSuite]:
+    ts = jobs.build_training_set(_prep(spark, data_dir))
+    suite = jobs.ModelSuite.fit(ts, ts.train_rows(), models)
+    suite.save(new_workspace(spark, "models"))
+    return ts, suite
+
+
+def fit_gbdt_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    ts, suite = _suite_at_validation(spark, data_dir, ("gbdt_subsample", "gbdt_encoded"))
+    return suite.score(ts.rows_at(ts.val_cutoff))
+
+
+def fit_hybrid_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gradient-descent preset of the hybrid network, scoring cutoff 23."""
+    ts, suite = _suite_at_validation(spark, data_dir, ("net_gd",))
+    return suite.score(ts.rows_at(ts.val_cutoff))
+
+
+def gbdt_leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _prep(spark, data_dir)
+    table = _features_checkpointed(p)
+    leaf_model = leaves.fit_leaf_model(table.filter(F.col("split") == "train"), numeric_feature_columns(table))
+    gbdt.save_model(leaf_model, new_workspace(spark, "leaf-model"))
+    return leaves.gbdt_leaf_features(leaf_model, table).select("user_id", "cutoff", "leaves")
+
+
+def fit_deep_fm(spark: SparkSession, data_dir: str) -> DataFrame:
+    ts, suite = _suite_at_validation(spark, data_dir, ("leaf_deepfm",))
+    return suite.score(ts.rows_at(ts.val_cutoff))
+
+
+def fm_leaf_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    ts, suite = _suite_at_validation(spark, data_dir, ("leaf_deepfm",))
+    train_leaves = leaves.gbdt_leaf_features(suite.leaf_model, ts.train_rows())
+    return leaves.fm_leaf_embeddings(suite.fitted["leaf_deepfm"], train_leaves)
+
+
+def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and reload the main model, then score every sample at cutoff 30."""
+    p = _prep(spark, data_dir)
+    table = _features_checkpointed(p)
+    model = gbdt.fit_gbdt(table.filter(F.col("split") == "train"), numeric_feature_columns(table))
+    path = new_workspace(spark, "gbdt-model")
+    gbdt.save_model(model, path)
+    return gbdt.score_users(gbdt.load_model(path), table.filter(F.col("cutoff") == SCORING_CUTOFF), "gbdt")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model, their equal-weight blend and the recency yardstick by validation AUC."""
+    ts, suite = _suite_at_validation(spark, data_dir, jobs.MAIN_MODELS)
+    val_rows = ts.rows_at(ts.val_cutoff)
+    preds = suite.score(val_rows).checkpoint()
+    every = preds.unionByName(evaluation.blend_scores(preds)).unionByName(jobs.recency_predictions(val_rows))
+    return jobs.rank_models(jobs.validation_metrics(every, val_rows))
+
+
+def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate weightings of the fitted models, ranked by validation AUC."""
+    ts, suite = _suite_at_validation(spark, data_dir, jobs.MAIN_MODELS)
+    val_rows = ts.rows_at(ts.val_cutoff)
+    preds = suite.score(val_rows).checkpoint()
+    return jobs.blend_weights_search(preds, val_rows, list(jobs.MAIN_MODELS))
+
+
+def fit_recent_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five tenure models on single-day samples; in-sample scores of their training rows."""
+    p = _prep(spark, data_dir)
+    train, cols = jobs.recent_training(p, p.last_day)
+    train = train.checkpoint()
+    models = recent_models.fit_recent_models(train, cols)
+    models.save(new_workspace(spark, "tenure-models"), spark)
+    return recent_models.score_recent(models, train).select("user_id", "tenure", "model", "score")
+
+
+def train_main_gbdt_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = jobs.main_gbdt_job(_prep(spark, data_dir), new_workspace(spark, "main-gbdt"))
+    return out.select("user_id", "cutoff", "model", "score")
+
+
+def train_hybrid_nets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.hybrid_nets_job(_prep(spark, data_dir), new_workspace(spark, "hybrid-nets"))
+
+
+def train_leaf_deepfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.leaf_deepfm_job(_prep(spark, data_dir), new_workspace(spark, "leaf-deepfm"))
+
+
+def recent_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.recent_users_job(_prep(spark, data_dir), new_workspace(spark, "recent-users"))
+
+
+def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.backtest(spark, data_dir, new_workspace(spark, "backtest"))
+
+
+def predict_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.predict_active_users(spark, data_dir, new_workspace(spark, "predict-active"))
