@@ -27,6 +27,7 @@ from churnlens.models.recent_models import TenureModels, fit_recent_models, scor
 from churnlens.operators import encoding, evaluation, recent, sequences
 from churnlens.operators.features import numeric_feature_columns
 from churnlens.plans.prepared import Prepared
+from churnlens.session import cut_lineage
 from churnlens.sources import ingest, sinks
 
 MAIN_MODELS = ("gbdt", "gbdt_subsample", "gbdt_encoded", "net_gd", "net_lbfgs", "leaf_deepfm")
@@ -66,7 +67,7 @@ def build_training_set(p: Prepared, checkpoint: bool = True) -> TrainingSet:
     summ = sequences.sequence_features(seqs)
     enriched = nets.net_inputs(table.join(enc, ["user_id", "cutoff"]), seqs, summ)
     if checkpoint:
-        enriched = enriched.checkpoint()
+        enriched = cut_lineage(enriched)
     summary_cols = [c for c in summ.columns if c not in ("user_id", "cutoff")]
     return TrainingSet(enriched, numeric_feature_columns(table), summary_cols, p.window, p.val_cutoff, train_cutoffs)
 
@@ -268,7 +269,7 @@ def backtest(spark: SparkSession, data_dir: str, out_dir: str, val_cutoffs: Sequ
         val_rows = ts.rows_at(v)
         suite = ModelSuite.fit(ts, ts.train_rows(), models)
         suite.save(f"{out_dir}/models/v{v}")
-        preds = suite.score(val_rows).checkpoint()
+        preds = cut_lineage(suite.score(val_rows))
         blend = evaluation.blend_scores(preds)
         tenure_models, recent_scores = fit_and_score_recent(p, v, last_day=v)
         tenure_models.save(f"{out_dir}/models/v{v}/recent", spark)

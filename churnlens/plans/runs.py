@@ -16,7 +16,7 @@ from churnlens.operators import align, encoding, evaluation, features, recent, r
 from churnlens.operators.features import numeric_feature_columns
 from churnlens.plans import jobs
 from churnlens.plans.prepared import Prepared
-from churnlens.session import new_workspace
+from churnlens.session import cut_lineage, new_workspace
 from churnlens.sources import cohort, ingest, prep, sinks
 from churnlens.sources.tables import RawLogs
 
@@ -291,7 +291,7 @@ def pseudonymize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models -------------------------------------------------------------------------------
 
 def _features_checkpointed(p: Prepared) -> DataFrame:
-    return p.features.checkpoint()
+    return cut_lineage(p.features)
 
 
 def minimal_gbdt_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +362,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model, their equal-weight blend and the recency yardstick by validation AUC."""
     ts, suite = _suite_at_validation(spark, data_dir, jobs.MAIN_MODELS)
     val_rows = ts.rows_at(ts.val_cutoff)
-    preds = suite.score(val_rows).checkpoint()
+    preds = cut_lineage(suite.score(val_rows))
     every = preds.unionByName(evaluation.blend_scores(preds)).unionByName(jobs.recency_predictions(val_rows))
     return jobs.rank_models(jobs.validation_metrics(every, val_rows))
 
@@ -371,7 +371,7 @@ def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate weightings of the fitted models, ranked by validation AUC."""
     ts, suite = _suite_at_validation(spark, data_dir, jobs.MAIN_MODELS)
     val_rows = ts.rows_at(ts.val_cutoff)
-    preds = suite.score(val_rows).checkpoint()
+    preds = cut_lineage(suite.score(val_rows))
     return jobs.blend_weights_search(preds, val_rows, list(jobs.MAIN_MODELS))
 
 
@@ -379,7 +379,7 @@ def fit_recent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five tenure models on single-day samples; in-sample scores of their training rows."""
     p = _prep(spark, data_dir)
     train, cols = jobs.recent_training(p, p.last_day)
-    train = train.checkpoint()
+    train = cut_lineage(train)
     models = recent_models.fit_recent_models(train, cols)
     models.save(new_workspace(spark, "tenure-models"), spark)
     return recent_models.score_recent(models, train).select("user_id", "tenure", "model", "score")

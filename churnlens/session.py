@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for any zoned conversion, adaptive execution for
 # runtime broadcast decisions, partition coalescing and skewed-join splitting.
@@ -37,7 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     replaced without recomputing long lineages. A missing setting is an error: a
     machine-local fallback would break on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -48,3 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
+
+    Used before iterative fits and before a table feeds several actions: a lost
+    executor then re-reads the checkpoint instead of replaying ingest and joins.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
