@@ -216,36 +216,47 @@ def recent_users_job(p: Prepared, out_dir: str, cutoff: int = SCORING_CUTOFF,
 
 
 def blend_weights_search(preds: DataFrame, rows: DataFrame, models: Sequence[str],
-                         grid: Sequence[float] = (0.0, 0.5, 1.0)) -> DataFrame:
-    """Evaluate every weight vector of ``grid`` over ``models`` in one pass; best first.
-
-    Each sample's blended scores for all candidate weightings are computed side by
-    side from its pivoted model scores and exploded into (candidate, score) rows, so
-    all AUCs come from one aggregation.
+                         grid: Sequence[float] = (0.0, 0.5, 1.0, 2.0), rounds: int = 3) -> DataFrame:
+    """Coordinate ascent on blend weights by validation AUC; every tried weighting, best first.
+
+    Starting from equal weights, each round tries every grid value for every model
+    with the other weights held, and keeps the best weighting. The candidates of one
+    round (models x grid values) are blended side by side from each sample's pivoted
+    scores and evaluated in one aggregation, so a round is one pass over the
+    validation rows whatever the number of models; the search stops early when a
+    round brings no gain.
     """
-    import itertools
-    candidates = [w for w in itertools.product(grid, repeat=len(models)) if sum(w) > 0]
     wide = (preds.filter(F.col("model").isin(*models)).groupBy("user_id", "cutoff")
             .pivot("model", list(models)).agg(F.first("score")))
-    labelled = wide.join(rows.select("user_id", "cutoff", "label"), ["user_id", "cutoff"])
+    labelled = cut_lineage(wide.join(rows.select("user_id", "cutoff", "label"), ["user_id", "cutoff"]))
 
     def blended(w):
         num = sum((F.lit(wi) * F.coalesce(F.col(m), F.lit(0.0)) for m, wi in zip(models, w)), F.lit(0.0))
         den = sum((F.when(F.col(m).isNotNull(), F.lit(wi)).otherwise(0.0) for m, wi in zip(models, w)), F.lit(0.0))
         return F.try_divide(num, den)
 
-    cands = F.explode(F.array(*[F.struct(F.lit(i).alias("candidate"), blended(w).alias("score"))
-                                for i, w in enumerate(candidates)])).alias("_c")
-    long = labelled.select("label", cands).select("_c.candidate", "_c.score", "label")
-    metrics = evaluation.offline_metrics(long, by=["candidate"])
-    weights = _candidate_weights(long.sparkSession, candidates, models)
-    return (metrics.join(weights, "candidate").orderBy(F.desc_nulls_last("auc"), "candidate")
-            .select("candidate", "weights", "auc", "samples", "positives"))
-
-
-def _candidate_weights(spark: SparkSession, candidates, models) -> DataFrame:
-    rows = [(i, {m: float(x) for m, x in zip(models, w)}) for i, w in enumerate(candidates)]
-    return spark.createDataFrame(rows, "candidate INT, weights MAP<STRING, DOUBLE>")
+    best = tuple(1.0 for _ in models)
+    tried: dict[tuple[float, ...], tuple] = {}
+    for _ in range(rounds):
+        todo = {best} | {best[:i] + (g,) + best[i + 1:] for i in range(len(models)) for g in grid}
+        todo = [w for w in sorted(todo) if sum(w) > 0 and w not in tried]
+        if not todo:
+            break
+        cands = F.explode(F.array(*[F.struct(F.lit(i).alias("candidate"), blended(w).alias("score"))
+                                    for i, w in enumerate(todo)])).alias("_c")
+        long = labelled.select("label", cands).select("_c.candidate", "_c.score", "label")
+        for r in evaluation.offline_metrics(long, by=["candidate"]).collect():
+            tried[todo[r["candidate"]]] = (r["auc"], r["samples"], r["positives"])
+        leader = max(tried, key=lambda w: (tried[w][0] if tried[w][0] is not None else -1.0, w == best))
+        if leader == best:
+            break
+        best = leader
+    spark = preds.sparkSession
+    ranked = sorted(tried.items(), key=lambda kv: -(kv[1][0] if kv[1][0] is not None else -1.0))
+    out = [(rank + 1, {m: float(x) for m, x in zip(models, w)}, auc, samples, positives)
+           for rank, (w, (auc, samples, positives)) in enumerate(ranked)]
+    return spark.createDataFrame(
+        out, "rank INT, weights MAP<STRING, DOUBLE>, auc DOUBLE, samples BIGINT, positives BIGINT")
 
 
 def routed_scores(blend: DataFrame, recent_scores: DataFrame, rows: DataFrame) -> DataFrame:
