@@ -35,7 +35,7 @@ def align_registration(activity: DataFrame, users: DataFrame) -> DataFrame:
     return kept.unionByName(standins)
 
 
-def _daily_counts(activity: DataFrame) -> DataFrame:
+def daily_counts(activity: DataFrame) -> DataFrame:
     """Per (user_id, day): total rows, rows per event type and the exact value sum.
 
     Event types are listed explicitly, so no job runs to discover them; a partial
@@ -55,8 +55,16 @@ def daily_activity(activity: DataFrame, users: DataFrame) -> DataFrame:
     more than any other user. The registration-day login is added on the rolled-up
     rows: the launch count on ``reg_day`` becomes 1 where it was 0.
     """
+    return align_daily_counts(daily_counts(activity), users)
+
+
+def align_daily_counts(counts: DataFrame, users: DataFrame) -> DataFrame:
+    """Aligned daily rows from per-(user_id, day) counts of the accepted log.
+
+    Keeps cohort users' days from registration on and turns a registration day
+    without a launch into one with a single stand-in launch.
+    """
     reg = users.select("user_id", "reg_day")
-    counts = _daily_counts(activity)
     kept = counts.join(reg, "user_id").filter(F.col("day") >= F.col("reg_day")).drop("reg_day")
     reg_rows = reg.select("user_id", F.col("reg_day").alias("day"), F.lit(True).alias("_reg_day"))
     merged = kept.join(reg_rows, ["user_id", "day"], "full_outer")

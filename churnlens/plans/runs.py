@@ -19,6 +19,7 @@ from churnlens.plans.prepared import Prepared
 from churnlens.session import cut_lineage, new_workspace
 from churnlens.sources import cohort, ingest, prep, sinks
 from churnlens.sources.tables import RawLogs
+from churnlens.streaming import incremental
 
 
 def _logs(spark: SparkSession, data_dir: str) -> RawLogs:
@@ -288,6 +289,14 @@ def pseudonymize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/video_actions.parquet")
 
 
+def incremental_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival date merged in turn into a daily table, then every batch rerun (all skipped)."""
+    p = _prep(spark, data_dir)
+    store = incremental.IncrementalDaily(spark, new_workspace(spark, "incremental-daily"), cut_lineage(p.users))
+    store.run(p.logs)
+    return store.run(p.logs)
+
+
 # Models -------------------------------------------------------------------------------
 
 def _features_checkpointed(p: Prepared) -> DataFrame:

@@ -51,39 +51,41 @@ def dedupe_video_actions(video_actions: DataFrame) -> DataFrame:
             .filter(F.col("_rank") == 1).select(*cols))
 
 
-def _normalized_rows(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,
-                     period_start: str) -> DataFrame:
-    """All raw rows in one shape, with the duplicate flag of video actions."""
+def launch_rows(launches: DataFrame) -> DataFrame:
+    """Raw launches in the common raw-row shape (never duplicates)."""
+    return launches.select(
+        F.lit("launches").alias("source"), "user_id", F.col("launch_ts").alias("event_ts"), "ingest_ts",
+        F.lit(None).cast("bigint").alias("action_id"), F.lit(None).cast("string").alias("raw_type"),
+        F.lit("launch").alias("event_type"), F.lit(0).cast(VALUE_TYPE).alias("value"),
+        F.lit(None).cast(VALUE_TYPE).alias("watch_s"), F.lit(False).alias("duplicate"))
+
+
+def upload_rows(uploads: DataFrame) -> DataFrame:
+    """Raw uploads in the common raw-row shape (never duplicates)."""
+    return uploads.select(
+        F.lit("uploads").alias("source"), "user_id", F.col("upload_ts").alias("event_ts"), "ingest_ts",
+        F.lit(None).cast("bigint").alias("action_id"), F.lit(None).cast("string").alias("raw_type"),
+        F.lit("upload").alias("event_type"), F.lit(0).cast(VALUE_TYPE).alias("value"),
+        F.lit(None).cast(VALUE_TYPE).alias("watch_s"), F.lit(False).alias("duplicate"))
+
+
+def action_rows(flagged_actions: DataFrame) -> DataFrame:
+    """Video actions carrying a ``duplicate`` flag, in the common raw-row shape."""
     zero = F.lit(0).cast(VALUE_TYPE)
-    null_long = F.lit(None).cast("bigint")
-    null_str = F.lit(None).cast("string")
-    null_value = F.lit(None).cast(VALUE_TYPE)
-    launch_rows = launches.select(
-        F.lit("launches").alias("source"), "user_id", F.col("launch_ts").alias("event_ts"),
-        "ingest_ts", null_long.alias("action_id"), null_str.alias("raw_type"),
-        F.lit("launch").alias("event_type"), zero.alias("value"), null_value.alias("watch_s"),
-        F.lit(False).alias("duplicate"))
-    upload_rows = uploads.select(
-        F.lit("uploads").alias("source"), "user_id", F.col("upload_ts").alias("event_ts"),
-        "ingest_ts", null_long.alias("action_id"), null_str.alias("raw_type"),
-        F.lit("upload").alias("event_type"), zero.alias("value"), null_value.alias("watch_s"),
-        F.lit(False).alias("duplicate"))
-    action_rows = (video_actions
-                   .withColumn("_rank", _first_delivery_rank(video_actions))
-                   .select(F.lit("video_actions").alias("source"), "user_id",
-                           F.col("action_ts").alias("event_ts"), "ingest_ts", "action_id",
-                           F.col("action_type").alias("raw_type"),
-                           clean_label("action_type").alias("event_type"),
-                           F.coalesce("watch_s", zero).alias("value"), "watch_s",
-                           (F.col("_rank") > 1).alias("duplicate")))
-    return (launch_rows.unionByName(upload_rows).unionByName(action_rows)
-            .withColumn("day", day_index("event_ts", period_start)))
+    return flagged_actions.select(
+        F.lit("video_actions").alias("source"), "user_id", F.col("action_ts").alias("event_ts"), "ingest_ts",
+        "action_id", F.col("action_type").alias("raw_type"), clean_label("action_type").alias("event_type"),
+        F.coalesce("watch_s", zero).alias("value"), "watch_s", "duplicate")
 
 
-def classify_raw_rows(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,
-                      period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
-    """Every raw row with ``reason``: NULL when accepted, else the first failed rule."""
-    rows = _normalized_rows(launches, uploads, video_actions, period_start)
+def flag_redeliveries(video_actions: DataFrame) -> DataFrame:
+    """Video actions with ``duplicate`` true for every copy but the first delivered."""
+    return video_actions.withColumn("duplicate", _first_delivery_rank(video_actions) > 1)
+
+
+def classify(rows: DataFrame, period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
+    """Raw rows (common shape) with ``day`` and ``reason``: NULL when accepted."""
+    rows = rows.withColumn("day", day_index("event_ts", period_start))
     is_action = F.col("source") == "video_actions"
     reason = (F.when(F.col("duplicate"), "duplicate")
               .when(F.col("user_id").isNull(), "null_user")
@@ -94,6 +96,24 @@ def classify_raw_rows(launches: DataFrame, uploads: DataFrame, video_actions: Da
     return rows.withColumn("reason", reason)
 
 
+def accepted(classified: DataFrame) -> DataFrame:
+    """Accepted rows as ``(user_id, day, event_type, value)``."""
+    return classified.filter(F.col("reason").isNull()).select("user_id", "day", "event_type", "value")
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """Rejected rows in the quarantine shape."""
+    return classified.filter(F.col("reason").isNotNull()).select(*_QUARANTINE_COLUMNS)
+
+
+def classify_raw_rows(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,
+                      period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
+    """Every raw row with ``reason``: NULL when accepted, else the first failed rule."""
+    rows = (launch_rows(launches).unionByName(upload_rows(uploads))
+            .unionByName(action_rows(flag_redeliveries(video_actions))))
+    return classify(rows, period_start, days)
+
+
 def ingest_activity_log(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,
                         period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
     """Accepted events as ``(user_id, day, event_type, value)``, a multiset.
@@ -129,8 +149,7 @@ def ingest_activity_log(launches: DataFrame, uploads: DataFrame, video_actions:
 def quarantine_bad_rows(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,
                         period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
     """Every rejected raw row with the first rule it fails."""
-    classified = classify_raw_rows(launches, uploads, video_actions, period_start, days)
-    return classified.filter(F.col("reason").isNotNull()).select(*_QUARANTINE_COLUMNS)
+    return rejected(classify_raw_rows(launches, uploads, video_actions, period_start, days))
 
 
 def validation_report(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,

@@ -80,15 +80,21 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/v{versions[-1]:06d}")
 
-    def merge(self, batch: DataFrame, partitions: int | None = None) -> DataFrame:
-        """Replace or insert the batch's rows by key and return the new version.
-
-        The current rows whose key is in the batch are removed with an anti join on
-        the key, then the batch is added; both sides shuffle by the key.
+    def merge(self, batch: DataFrame, match: Sequence[str] | None = None, scope: DataFrame | None = None,
+              partitions: int | None = None) -> DataFrame:
+        """Replace rows by key with the batch's rows and return the new version.
+
+        By default a stored row is replaced when the batch holds its key. With
+        ``match`` (a prefix of the key, such as the user), every stored row whose
+        ``match`` columns occur in ``scope`` (default: in the batch) is removed first,
+        so a batch can also delete rows. The removal is an anti join on the matched
+        columns; both sides shuffle by them.
         """
+        match = list(match or self.key)
         current = self.read()
         rows = batch.select(*self.schema.fieldNames())
-        kept = current.join(rows.select(*self.key), self.key, "left_anti")
+        removed = (scope if scope is not None else rows).select(*match).distinct()
+        kept = current.join(removed, match, "left_anti")
         merged = kept.unionByName(rows)
         if partitions:
             merged = merged.repartition(partitions, *self.key)
