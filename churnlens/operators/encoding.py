@@ -8,8 +8,9 @@ own label); any other row may use every training row. Unseen categories get the
 and NULL is a category of its own.
 
 Scale: statistics are aggregated per (category, fold), a table whose size depends on
-the number of categories only; rows meet it in a join the optimizer broadcasts when
-it is small.
+the number of categories only. It is materialised once and broadcast after a size
+check, because a shuffle join on a column with a handful of values would send all
+rows of one value to one task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from churnlens.config import TRAIN_CUTOFFS
 from churnlens.functions.columns import user_bucket
+from churnlens.functions.sizing import broadcast_if_small
+from churnlens.session import cut_lineage
 
 APPLY_FOLD = -1
 
@@ -54,17 +57,25 @@ def encode_categories(table: DataFrame, columns: Sequence[str] = ("segment", "na
             .withColumn("_fold", user_fold("user_id", folds, salt))
             .withColumn("_key", F.when(is_train, F.col("_fold")).otherwise(F.lit(APPLY_FOLD))))
     train = rows.filter(is_train)
-    priors = _permitted_stats(train.withColumn("_all", F.lit(1)), ["_all"], folds).select(
+    # Statistics of every column and the prior in one aggregation over the training rows:
+    # each row is counted once per column under (column name, value as text).
+    pairs = F.explode(F.array(
+        F.struct(F.lit("").alias("_attr"), F.lit(None).cast("string").alias("_cat")),
+        *[F.struct(F.lit(c).alias("_attr"), F.col(c).cast("string").alias("_cat")) for c in columns])).alias("_p")
+    long = train.select("label", "_fold", pairs).select("label", "_fold", "_p._attr", "_p._cat")
+    stats = broadcast_if_small(cut_lineage(_permitted_stats(long, ["_attr", "_cat"], folds)))
+    priors = stats.filter(F.col("_attr") == "").select(
         F.col("_fold").alias("_key"), F.try_divide(F.col("_k").cast("double"), F.col("_r").cast("double")).alias("_p"))
     out = rows.join(F.broadcast(priors), "_key", "left")
     m = F.lit(float(smoothing))
     for c in columns:
-        stats = _permitted_stats(train, [c], folds).select(
-            F.col(c).alias("_cat"), F.col("_fold").alias("_skey"), "_r", "_k")
-        out = out.join(stats, F.col(c).eqNullSafe(F.col("_cat")) & (F.col("_key") == F.col("_skey")), "left")
+        per_value = stats.filter(F.col("_attr") == c).select(
+            F.col("_cat").alias("_v"), F.col("_fold").alias("_skey"), "_r", "_k")
+        cond = F.col(c).cast("string").eqNullSafe(F.col("_v")) & (F.col("_key") == F.col("_skey"))
+        out = out.join(per_value, cond, "left")
         r = F.coalesce(F.col("_r"), F.lit(0)).cast("double")
         k = F.coalesce(F.col("_k"), F.lit(0)).cast("double")
-        out = out.withColumn(f"enc_{c}", (k + m * F.col("_p")) / (r + m)).drop("_cat", "_skey", "_r", "_k")
+        out = out.withColumn(f"enc_{c}", (k + m * F.col("_p")) / (r + m)).drop("_v", "_skey", "_r", "_k")
     return out.select("user_id", "cutoff", *[f"enc_{c}" for c in columns])
 
 

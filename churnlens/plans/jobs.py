@@ -145,6 +145,47 @@ def rank_models(metrics: DataFrame) -> DataFrame:
         "rank", F.row_number().over(order).cast("int"))
 
 
+# Loads --------------------------------------------------------------------------------
+
+@dataclass
+class Load:
+    """Where one load wrote its tables."""
+
+    activity: str
+    quarantine: str
+    report: str
+
+
+def ingest_load(logs, out_dir: str) -> Load:
+    """Validate the raw logs once and write the clean activity log (partitioned by day),
+    the quarantine of rejected rows and the per-source validation report.
+
+    The classified rows are cached for the three writes, so the logs are read and the
+    re-deliveries resolved once.
+    """
+    classified = ingest.classify_raw_rows(logs.launches, logs.uploads, logs.video_actions).persist()
+    try:
+        load = Load(f"{out_dir}/activity", f"{out_dir}/quarantine", f"{out_dir}/validation_report")
+        ingest.accepted(classified).write.mode("overwrite").partitionBy("day").parquet(load.activity)
+        ingest.rejected(classified).write.mode("overwrite").parquet(load.quarantine)
+        ingest.outcome_counts(classified).write.mode("overwrite").parquet(load.report)
+        return load
+    finally:
+        classified.unpersist()
+
+
+def written(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``folder`` (replacing it) and return it read back, columns in order."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(folder)
+    back = df.sparkSession.read.parquet(folder)
+    if partition_by:
+        back = back.withColumn(partition_by, F.col(partition_by).cast(df.schema[partition_by].dataType))
+    return back.select(*df.columns)
+
+
 # Recent users -------------------------------------------------------------------------
 
 def recent_training(p: Prepared, last_day: int) -> tuple[DataFrame, list[str]]:

@@ -32,19 +32,24 @@ def _prep(spark: SparkSession, data_dir: str, **kwargs) -> Prepared:
 
 # Sources and cleaning ---------------------------------------------------------------
 
+def _load(spark: SparkSession, data_dir: str) -> jobs.Load:
+    return jobs.ingest_load(_logs(spark, data_dir), new_workspace(spark, "load"))
+
+
 def ingest_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = _logs(spark, data_dir)
-    return ingest.ingest_activity_log(logs.launches, logs.uploads, logs.video_actions)
+    """The load's clean activity log, written partitioned by day, read back."""
+    folder = _load(spark, data_dir).activity
+    return spark.read.parquet(folder).select("user_id", F.col("day").cast("int").alias("day"), "event_type", "value")
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = _logs(spark, data_dir)
-    return ingest.quarantine_bad_rows(logs.launches, logs.uploads, logs.video_actions)
+    """The load's rejected rows with their reasons, written and read back."""
+    return spark.read.parquet(_load(spark, data_dir).quarantine)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = _logs(spark, data_dir)
-    return ingest.validation_report(logs.launches, logs.uploads, logs.video_actions)
+    """The load's accepted and rejected counts per source, written and read back."""
+    return spark.read.parquet(_load(spark, data_dir).report)
 
 
 def dedupe_video_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,8 @@ def top_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_user_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort.build_user_cohort(_logs(spark, data_dir).registrations)
+    """The users table, written and read back."""
+    return jobs.written(cohort.build_user_cohort(_logs(spark, data_dir).registrations), new_workspace(spark, "users"))
 
 
 def repeat_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +77,14 @@ def repeat_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 # Aligned log, samples, labels and features ------------------------------------------
 
 def align_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aligned activity log, written partitioned by day and read back."""
     p = _prep(spark, data_dir)
-    return align.align_registration(p.activity, p.users)
+    return jobs.written(align.align_registration(p.activity, p.users), new_workspace(spark, "aligned"), "day")
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prep(spark, data_dir).daily
+    """The daily rollup, written and read back."""
+    return jobs.written(_prep(spark, data_dir).daily, new_workspace(spark, "daily"))
 
 
 def sliding_samples(spark: SparkSession, data_dir: str) -> DataFrame:

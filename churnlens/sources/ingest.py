@@ -33,22 +33,46 @@ VALUE_TYPE = "decimal(18,2)"
 _QUARANTINE_COLUMNS = ["source", "reason", "user_id", "event_ts", "ingest_ts", "action_id", "raw_type"]
 
 
-def _first_delivery_rank(video_actions: DataFrame) -> Column:
-    """1 for the earliest delivery of each action, 2.. for later copies.
+ACTION_COLUMNS = ["action_id", "user_id", "action_ts", "action_type", "page", "video_id", "author_id",
+                  "watch_s", "ingest_ts"]
 
-    Columns after ``ingest_ts`` only make the order total, so a recomputed stage
-    chooses the same copy.
+
+def dedupe_video_actions(video_actions: DataFrame) -> DataFrame:
+    """One row per ``action_id``: the copy that arrived first, otherwise untouched.
+
+    A ``min`` over a struct led by ``ingest_ts`` is a partial aggregation: copies are
+    combined map-side, so even an action delivered millions of times reaches its
+    reducer as one row per map task. Copies share every column but ``ingest_ts``, so
+    the struct's other fields only make ties (identical rows) resolve to one row.
     """
-    order = Window.partitionBy("action_id").orderBy(
-        "ingest_ts", "user_id", "action_ts", "action_type", "watch_s")
-    return F.row_number().over(order)
+    present = [c for c in ACTION_COLUMNS if c in video_actions.columns and c != "action_id"]
+    order = ["ingest_ts"] + [c for c in present if c != "ingest_ts"]
+    first = F.min(F.struct(*order)).alias("_first")
+    return (video_actions.groupBy("action_id").agg(first)
+            .select("action_id", *[F.col(f"_first.{c}").alias(c) for c in present]))
 
 
-def dedupe_video_actions(video_actions: DataFrame) -> DataFrame:
-    """One row per ``action_id``: the copy that arrived first, otherwise untouched."""
+def flag_redeliveries(video_actions: DataFrame) -> DataFrame:
+    """Every video action row with ``duplicate`` true for all copies but the first delivered.
+
+    Kept copies come from ``dedupe_video_actions``. Later copies are found by joining
+    the rows with each action's first ``ingest_ts``: a sort-merge join whose hot keys
+    adaptive execution splits, unlike a window, which would hold a hot action's copies
+    in one task. Copies tied with the first delivery are identical rows; their count
+    beyond one comes from a partial aggregation and they are re-emitted from the kept row.
+    """
     cols = video_actions.columns
-    return (video_actions.withColumn("_rank", _first_delivery_rank(video_actions))
-            .filter(F.col("_rank") == 1).select(*cols))
+    firsts = dedupe_video_actions(video_actions)
+    first_ts = firsts.select("action_id", F.col("ingest_ts").alias("_t0"))
+    paired = video_actions.join(first_ts, "action_id")
+    later = paired.filter(F.col("ingest_ts") > F.col("_t0")).select(*cols)
+    ties = (paired.filter(F.col("ingest_ts") == F.col("_t0")).groupBy("action_id")
+            .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
+    tied = (firsts.join(ties, "action_id")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int"))))
+            .select(*cols))
+    return (firsts.select(*cols).withColumn("duplicate", F.lit(False))
+            .unionByName(later.unionByName(tied).withColumn("duplicate", F.lit(True))))
 
 
 def launch_rows(launches: DataFrame) -> DataFrame:
@@ -78,11 +102,6 @@ def action_rows(flagged_actions: DataFrame) -> DataFrame:
         F.coalesce("watch_s", zero).alias("value"), "watch_s", "duplicate")
 
 
-def flag_redeliveries(video_actions: DataFrame) -> DataFrame:
-    """Video actions with ``duplicate`` true for every copy but the first delivered."""
-    return video_actions.withColumn("duplicate", _first_delivery_rank(video_actions) > 1)
-
-
 def classify(rows: DataFrame, period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
     """Raw rows (common shape) with ``day`` and ``reason``: NULL when accepted."""
     rows = rows.withColumn("day", day_index("event_ts", period_start))
@@ -133,10 +152,8 @@ def ingest_activity_log(launches: DataFrame, uploads: DataFrame, video_actions:
     upload_rows = uploads.filter(in_period("upload_ts")).select(
         "user_id", day_index("upload_ts", period_start).alias("day"),
         F.lit("upload").alias("event_type"), zero.alias("value"))
-    first_copies = (video_actions
-                    .select("action_id", "user_id", "action_ts", "action_type", "watch_s", "ingest_ts")
-                    .withColumn("_rank", _first_delivery_rank(video_actions))
-                    .filter(F.col("_rank") == 1))
+    first_copies = dedupe_video_actions(
+        video_actions.select("action_id", "user_id", "action_ts", "action_type", "watch_s", "ingest_ts"))
     action_rows = (first_copies
                    .withColumn("event_type", clean_label("action_type"))
                    .filter(in_period("action_ts") & F.col("event_type").isin(*ACTION_TYPES)
@@ -159,7 +176,11 @@ def validation_report(launches: DataFrame, uploads: DataFrame, video_actions: Da
     The per-source totals come from the aggregated outcomes (a handful of rows), not
     from another pass over the logs.
     """
-    classified = classify_raw_rows(launches, uploads, video_actions, period_start, days)
+    return outcome_counts(classify_raw_rows(launches, uploads, video_actions, period_start, days))
+
+
+def outcome_counts(classified: DataFrame) -> DataFrame:
+    """Rows per source and outcome of classified rows, with their share of the source."""
     counts = (classified.groupBy("source", F.coalesce("reason", F.lit("accepted")).alias("reason"))
               .agg(F.count(F.lit(1)).alias("rows")))
     per_source = Window.partitionBy("source")
