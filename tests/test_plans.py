@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from churnlens.plans import runs
+from churnlens.sources import ingest
+from churnlens.sources.tables import RawLogs
 from tests.support import data_root
 
 
@@ -23,12 +25,14 @@ def test_feature_plans_have_no_cartesian_product_or_python_udf(spark):
 
 
 def test_ingest_pushes_time_filters_into_the_scan(spark):
-    folder = os.path.join(data_root(), "sf0.001")
-    plan = _plan(runs.ingest_activity_log(spark, folder))
+    logs = RawLogs.read(spark, os.path.join(data_root(), "sf0.001"))
+    plan = _plan(ingest.ingest_activity_log(logs.launches, logs.uploads, logs.video_actions))
     assert "GreaterThanOrEqual(launch_ts" in plan and "LessThan(upload_ts" in plan
     assert "ReadSchema: struct<user_id:bigint,launch_ts:timestamp_ntz>" in plan
-    # Re-deliveries are cut to one row per action before the shuffle as well as after.
-    assert plan.count("WindowGroupLimit") >= 2
+    # Re-deliveries are combined per action before the shuffle (a partial aggregation),
+    # never gathered into one task by a window.
+    assert "Window" not in plan
+    assert "partial_min" in plan
 
 
 def test_scans_read_only_needed_columns(spark):
