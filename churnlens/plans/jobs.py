@@ -15,6 +15,7 @@ and a lost executor recomputes from the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -81,23 +82,28 @@ class ModelSuite:
 
     @classmethod
     def fit(cls, ts: TrainingSet, rows: DataFrame, models: Sequence[str] = MAIN_MODELS) -> "ModelSuite":
+        """Fit the named models on ``rows``; independent fits run as concurrent Spark jobs."""
         rows = rows.persist()
         try:
             suite = cls()
             plain = ts.numeric
-            if "gbdt" in models:
-                suite.fitted["gbdt"] = gbdt.fit_gbdt(rows, plain)
-            if "gbdt_subsample" in models:
-                suite.fitted["gbdt_subsample"] = gbdt.fit_gbdt(rows, plain, params=gbdt.SUBSAMPLED)
-            if "gbdt_encoded" in models:
-                suite.fitted["gbdt_encoded"] = gbdt.fit_gbdt(rows, plain + ["enc_segment", "enc_nation"], categories=())
-            for preset in ("gd", "lbfgs"):
-                if f"net_{preset}" in models:
-                    suite.fitted[f"net_{preset}"] = nets.fit_hybrid_net(rows, plain, ts.summaries, preset, ts.window)
-            if "leaf_deepfm" in models:
-                suite.leaf_model = leaves.fit_leaf_model(rows, plain)
-                train_leaves = leaves.gbdt_leaf_features(suite.leaf_model, rows)
-                suite.fitted["leaf_deepfm"] = leaves.fit_deep_fm(train_leaves)
+            tasks = {
+                "gbdt": lambda: gbdt.fit_gbdt(rows, plain),
+                "gbdt_subsample": lambda: gbdt.fit_gbdt(rows, plain, params=gbdt.SUBSAMPLED),
+                "gbdt_encoded": lambda: gbdt.fit_gbdt(rows, plain + ["enc_segment", "enc_nation"], categories=()),
+                "net_gd": lambda: nets.fit_hybrid_net(rows, plain, ts.summaries, "gd", ts.window),
+                "net_lbfgs": lambda: nets.fit_hybrid_net(rows, plain, ts.summaries, "lbfgs", ts.window),
+                "leaf_deepfm": lambda: _fit_leaf_deepfm(rows, plain),
+            }
+            chosen = [m for m in tasks if m in models]
+            with ThreadPoolExecutor(max_workers=max(1, len(chosen))) as pool:
+                futures = {m: pool.submit(tasks[m]) for m in chosen}
+                for m in chosen:
+                    result = futures[m].result()
+                    if m == "leaf_deepfm":
+                        suite.leaf_model, suite.fitted[m] = result
+                    else:
+                        suite.fitted[m] = result
             return suite
         finally:
             rows.unpersist()
@@ -124,6 +130,11 @@ class ModelSuite:
                 model.write().overwrite().save(f"{folder}/{name}")
 
 
+def _fit_leaf_deepfm(rows: DataFrame, numeric: Sequence[str]):
+    leaf_model = leaves.fit_leaf_model(rows, numeric)
+    return leaf_model, leaves.fit_deep_fm(leaves.gbdt_leaf_features(leaf_model, rows))
+
+
 def recency_predictions(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", "cutoff", F.lit("recency").alias("model"),
                        evaluation.recency_score(rows).alias("score"))
