@@ -272,3 +272,24 @@ WINDOW_FEATURE_BLOCK_SQL = FEATURE_CTES + "\nSELECT * FROM all_feat"
 POST_REGISTRATION_BLOCK_SQL = FEATURE_CTES + "\nSELECT * FROM post_feat"
 
 REGISTRATION_DAY_BLOCK_SQL = FEATURE_CTES + "\nSELECT * FROM reg_feat"
+
+
+def _feature_table_sql() -> str:
+    def filled(block: str, alias: str) -> list[str]:
+        return [f"coalesce({alias}.{c}, {14 if c.endswith('_recency') else 0}) AS {c}" for c in block_columns(block)]
+
+    cols = (["s.user_id", "s.cutoff", "s.reg_day", "s.tenure", "CAST(l.label AS INTEGER) AS label",
+             "CASE WHEN s.cutoff = 23 THEN 'validation' WHEN s.cutoff + 7 <= 23 THEN 'train' ELSE 'unused' END AS split",
+             "u.segment", "u.nation"]
+            + filled("all", "a") + filled("post", "p") + [f"coalesce(g.{c}, 0) AS {c}" for c in REG_COLUMNS])
+    return FEATURE_CTES + "\nSELECT " + ",\n  ".join(cols) + """
+FROM samples s
+JOIN labels l ON l.user_id = s.user_id AND l.cutoff = s.cutoff
+JOIN users u ON u.user_id = s.user_id
+JOIN all_feat a ON a.user_id = s.user_id AND a.cutoff = s.cutoff
+JOIN post_feat p ON p.user_id = s.user_id AND p.cutoff = s.cutoff
+JOIN reg_feat g ON g.user_id = s.user_id"""
+
+
+# Every sample's filled feature row: NULL recency becomes 14, any other NULL feature 0.
+FILLED_FEATURE_TABLE_SQL = _feature_table_sql()

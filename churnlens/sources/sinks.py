@@ -125,3 +125,21 @@ class StageStore:
         if not self.done(name):
             build().write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
+
+
+def _prediction_sqls() -> tuple[str, str]:
+    from churnlens.operators.features import FEATURE_CTES
+    written = FEATURE_CTES + """
+SELECT user_id, cutoff, 'recency' AS model, 1.0 / (1 + all_recency) AS score FROM ft WHERE cutoff = 30"""
+    merged = FEATURE_CTES + """
+SELECT user_id, cutoff, 'recency' AS model, 1.0 / (1 + all_recency) AS score FROM ft WHERE cutoff = 23
+UNION ALL
+SELECT user_id, cutoff, 'recency', 1.0 / (2 + all_recency) FROM ft WHERE cutoff = 30
+UNION ALL
+SELECT user_id, cutoff, 'days', all_active_days / 14 FROM ft WHERE cutoff = 30"""
+    return written, merged
+
+
+# Recency scores at the scoring cutoff, as written and read back.
+# The keyed table after merging the two score batches (the second one twice).
+RECENCY_PREDICTIONS_SQL, MERGED_SCORE_BATCHES_SQL = _prediction_sqls()
