@@ -217,7 +217,7 @@ def recent_rows_at(p: Prepared, cutoff: int, max_tenure: int = MAX_RECENT_TENURE
 
 def fit_and_score_recent(p: Prepared, cutoff: int, last_day: int) -> tuple[TenureModels, DataFrame]:
     train, cols = recent_training(p, last_day)
-    models = fit_recent_models(train, cols)
+    models = fit_recent_models(cut_lineage(train), cols)
     return models, score_recent(models, recent_rows_at(p, cutoff))
 
 

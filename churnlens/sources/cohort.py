@@ -7,7 +7,7 @@ are not new users and are left out even when a later registration falls inside i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.config import PERIOD_DAYS, PERIOD_START
@@ -19,16 +19,18 @@ USER_COLUMNS = ["user_id", "reg_day", "reg_ts", "reg_channel", "device_type", "s
 def earliest_registrations(registrations: DataFrame, period_start: str = PERIOD_START) -> DataFrame:
     """One row per user: the attributes of their earliest registration, any day.
 
-    Rows equal in user_id and reg_ts are identical copies, so the earliest row is
-    well defined; the extra order columns only make the choice repeatable.
+    Rows equal in user_id and reg_ts are identical copies, so the earliest row is well
+    defined; the other struct fields only make the choice repeatable. A ``min`` over a
+    struct led by ``reg_ts`` is a partial aggregation, so re-registrations are combined
+    before the shuffle.
     """
-    first = Window.partitionBy("user_id").orderBy("reg_ts", "reg_channel", "device_type", "segment", "nation")
+    first = F.min(F.struct("reg_ts", "reg_channel", "device_type", "segment", "nation")).alias("_r")
     return (registrations.filter(F.col("user_id").isNotNull() & F.col("reg_ts").isNotNull())
-            .withColumn("_rank", F.row_number().over(first))
-            .filter(F.col("_rank") == 1)
-            .select("user_id", day_index("reg_ts", period_start).alias("reg_day"), "reg_ts",
-                    clean_label("reg_channel").alias("reg_channel"),
-                    clean_label("device_type").alias("device_type"), "segment", "nation"))
+            .groupBy("user_id").agg(first)
+            .select("user_id", day_index("_r.reg_ts", period_start).alias("reg_day"), F.col("_r.reg_ts").alias("reg_ts"),
+                    clean_label("_r.reg_channel").alias("reg_channel"),
+                    clean_label("_r.device_type").alias("device_type"), F.col("_r.segment").alias("segment"),
+                    F.col("_r.nation").alias("nation")))
 
 
 def build_user_cohort(registrations: DataFrame, period_start: str = PERIOD_START,
