@@ -132,7 +132,7 @@ def fit_deep_fm(train_leaves: DataFrame, factor_size: int = 8, hidden: Sequence[
 
     embed = _embedding_udf(spark, embeddings, offsets, sizes)
     deep_in = first.withColumn("_emb", array_to_vector(embed(F.col("leaves"))))
-    mlp = MultilayerPerceptronClassifier(labelCol="label", featuresCol="_emb", solver="l-bfgs", maxIter=150,
+    mlp = MultilayerPerceptronClassifier(labelCol="label", featuresCol="_emb", solver="l-bfgs", maxIter=40,
                                          seed=seed, layers=[n_trees * factor_size, *hidden, 2])
     deep_model = Pipeline(stages=[mlp]).fit(deep_in)
 

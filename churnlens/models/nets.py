@@ -34,9 +34,11 @@ class NetPreset:
     seed: int = 11
 
 
+# Iteration counts are chosen on the validation cutoff: the quasi-Newton solver
+# overfits the training cutoffs well before 150 iterations.
 PRESETS = {
-    "gd": NetPreset(solver="gd", max_iter=300, step_size=0.05),
-    "lbfgs": NetPreset(solver="l-bfgs", max_iter=150, step_size=0.03),
+    "gd": NetPreset(solver="gd", max_iter=400, step_size=0.5),
+    "lbfgs": NetPreset(solver="l-bfgs", max_iter=40, step_size=0.03),
 }
 
 
