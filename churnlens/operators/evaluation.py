@@ -93,6 +93,25 @@ def select_active(scored: DataFrame, threshold: float | None = 0.5, top_k: int |
     return global_rank(rows.filter(F.col("score") >= threshold), order)
 
 
+def calibration_by_score_bin(scored: DataFrame, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Predicted against observed activity per equal-width score bin of labelled samples.
+
+    Bin ``b`` holds scores in ``[b/bins, (b+1)/bins)``, the last bin also 1.0. Per bin:
+    samples, mean score, observed positive rate and their gap. A calibrated model has
+    small gaps, which is what turning scores into an active list at 0.5 relies on.
+    One partial aggregation per group and bin; nothing is ordered globally.
+    """
+    by = list(by)
+    rows = scored.filter(F.col("label").isNotNull() & F.col("score").isNotNull())
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    agg = rows.groupBy(*by, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("samples"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("positive_rate"))
+    return agg.select(*by, "bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+                      ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"), "samples", "mean_score",
+                      "positive_rate", (F.col("positive_rate") - F.col("mean_score")).alias("gap"))
+
+
 def blend_scores(predictions: DataFrame, weights: Mapping[str, float] | None = None,
                  name: str = "blend") -> DataFrame:
     """Weighted mean of the scores each sample received; unlisted models weigh 1.

@@ -375,6 +375,15 @@ def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return gbdt.score_users(gbdt.load_model(path), table.filter(F.col("cutoff") == SCORING_CUTOFF), "gbdt")
 
 
+def calibration_by_score_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the main model's validation scores: predicted and observed activity
+    per score tenth, for each of the main boosted-tree model and the recency yardstick."""
+    ts, suite = _suite_at_validation(spark, data_dir, ("gbdt",))
+    val_rows = ts.rows_at(ts.val_cutoff)
+    preds = suite.score(val_rows).unionByName(jobs.recency_predictions(val_rows))
+    return evaluation.calibration_by_score_bin(jobs.with_labels(preds, val_rows), by=["model"])
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model, their equal-weight blend and the recency yardstick by validation AUC."""
     ts, suite = _suite_at_validation(spark, data_dir, jobs.MAIN_MODELS)

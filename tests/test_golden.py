@@ -82,3 +82,20 @@ def test_fill_rules(tables):
     row = table.filter((F.col("user_id") == 2) & (F.col("cutoff") == 23)).first()
     assert row["all_recency"] == 14 and row["all_gap_mean"] == 0 and row["all_daily_std"] == 0
     assert row["label"] == 0 and row["split"] == "validation"
+
+
+def test_calibration_bins_match_brute_force(spark):
+    # Made-up scores and labels, with edge scores 0.0, 0.1 and 1.0 and an unlabelled row.
+    rows = [(1, 0.0, 0), (2, 0.05, 1), (3, 0.1, 0), (4, 0.15, 1), (5, 0.5, 1), (6, 0.99, 1), (7, 1.0, 1),
+            (8, 0.7, None), (9, 0.72, 0)]
+    df = spark.createDataFrame(rows, "user_id BIGINT, score DOUBLE, label INT")
+    got = {r.bin: (r.samples, r.mean_score, r.positive_rate) for r in evaluation.calibration_by_score_bin(df).collect()}
+    expected = {}
+    for b in range(10):
+        inside = [(s, y) for _, s, y in rows if y is not None and min(int(s * 10), 9) == b]
+        if inside:
+            expected[b] = (len(inside), sum(s for s, _ in inside) / len(inside), sum(y for _, y in inside) / len(inside))
+    assert got.keys() == expected.keys()
+    for b in expected:
+        assert got[b][0] == expected[b][0]
+        assert got[b][1] == pytest.approx(expected[b][1]) and got[b][2] == pytest.approx(expected[b][2])
