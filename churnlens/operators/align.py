@@ -80,7 +80,7 @@ def align_daily_counts(counts: DataFrame, users: DataFrame) -> DataFrame:
         F.coalesce(F.col("value_sum"), F.lit(0).cast(SUM_TYPE)).alias("value_sum"))
 
 
-# Reference SQL (DuckDB): needs the CTEs of the ingest and cohort modules first ------
+# Equivalent SQL for tests (DuckDB): needs the CTEs of the ingest and cohort modules first ------
 
 ALIGNED_CTE = """
 aligned AS (

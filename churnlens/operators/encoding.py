@@ -79,7 +79,7 @@ def encode_categories(table: DataFrame, columns: Sequence[str] = ("segment", "na
     return out.select("user_id", "cutoff", *[f"enc_{c}" for c in columns])
 
 
-# Reference SQL (DuckDB): needs the feature CTEs; pairs every row with its permitted rows
+# Equivalent SQL for tests (DuckDB): needs the feature CTEs; pairs every row with its permitted rows
 
 def _encoding_sql() -> str:
     from churnlens.operators.features import FEATURE_CTES

@@ -129,7 +129,7 @@ def blend_scores(predictions: DataFrame, weights: Mapping[str, float] | None = N
             .select("user_id", "cutoff", F.lit(name).alias("model"), "score"))
 
 
-# Reference SQL (DuckDB): needs the feature CTEs; scores 1/(1 + all_recency) ---------
+# Equivalent SQL for tests (DuckDB): needs the feature CTEs; scores 1/(1 + all_recency) ---------
 
 def _metrics_sql(group: str | None, cutoff: int = 23) -> str:
     from churnlens.operators.features import FEATURE_CTES

@@ -190,7 +190,7 @@ def numeric_feature_columns(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c.startswith(("all_", "post_", "reg_"))]
 
 
-# Reference SQL (DuckDB): straightforward per-sample windows, no run arithmetic --------
+# Equivalent SQL for tests (DuckDB): straightforward per-sample windows, no run arithmetic --------
 
 def _block_sql(prefix: str, post: bool) -> str:
     extra = " AND d.day > s.reg_day" if post else ""

@@ -113,7 +113,7 @@ def route_predictions(main: DataFrame, recent: DataFrame) -> DataFrame:
                          F.when(F.col("_model").isNotNull(), F.col("_score")).otherwise(F.col("score")).alias("score"))
 
 
-# Reference SQL (DuckDB): needs the feature CTEs --------------------------------------
+# Equivalent SQL for tests (DuckDB): needs the feature CTEs --------------------------------------
 
 SINGLE_DAY_CTE = """
 single AS (

@@ -85,7 +85,7 @@ def approx_event_percentiles(daily: DataFrame, accuracy: int = 10000) -> DataFra
                           F.col("_p")[2].alias("p99"))
 
 
-# Reference SQL (DuckDB): needs the feature CTEs --------------------------------------
+# Equivalent SQL for tests (DuckDB): needs the feature CTEs --------------------------------------
 
 def _report_ctes() -> str:
     from churnlens.operators.features import FEATURE_CTES

@@ -91,7 +91,7 @@ def split_expr(val_cutoff: int = VALIDATION_CUTOFF, horizon: int = HORIZON) -> C
             .when(F.col("cutoff") + horizon <= val_cutoff, "train").otherwise("unused"))
 
 
-# Reference SQL (DuckDB): needs the base CTEs of the align module first ---------------
+# Equivalent SQL for tests (DuckDB): needs the base CTEs of the align module first ---------------
 
 SAMPLES_CTE = """
 cutoffs AS (SELECT unnest([14, 15, 16, 23, 30]) AS cutoff),

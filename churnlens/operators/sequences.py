@@ -84,7 +84,7 @@ def sequence_features(sequences: DataFrame) -> DataFrame:
     return sequences.select("user_id", "cutoff", *cols)
 
 
-# Reference SQL (DuckDB): needs the feature CTEs --------------------------------------
+# Equivalent SQL for tests (DuckDB): needs the feature CTEs --------------------------------------
 
 SEQUENCE_CTE = """
 seq_days AS (

@@ -61,7 +61,7 @@ def repeat_registrations(registrations: DataFrame) -> DataFrame:
                     ((F.col("_c_lo") != F.col("_c_hi")) | (F.col("_d_lo") != F.col("_d_hi"))).alias("changed")))
 
 
-# Reference SQL (DuckDB, raw tables as views) --------------------------------------
+# Equivalent SQL for tests (DuckDB, raw tables as views) --------------------------------------
 
 COHORT_CTE = r"""
 first_reg AS (

@@ -226,7 +226,7 @@ def top_active_accounts(video_actions: DataFrame, k: int = 20, period_start: str
                          (F.col("actions") / total).alias("share"))
 
 
-# Reference SQL (DuckDB, raw tables as views) --------------------------------------
+# Equivalent SQL for tests (DuckDB, raw tables as views) --------------------------------------
 
 CLASSIFIED_ROWS_CTE = r"""
 va_ranked AS (

@@ -1,4 +1,4 @@
-"""Helpers for tests: run reference SQL with DuckDB and compare multisets of rows."""
+"""Helpers for tests: run equivalent SQL with DuckDB and compare multisets of rows."""
 
 from __future__ import annotations
 
