@@ -122,8 +122,10 @@ def fit_deep_fm(train_leaves: DataFrame, factor_size: int = 8, hidden: Sequence[
     onehot = OneHotEncoder(inputCols=leaf_cols, outputCols=[f"{c}_oh" for c in leaf_cols],
                            dropLast=False, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in leaf_cols], outputCol="_fields")
-    fm = FMClassifier(labelCol="label", featuresCol="_fields", factorSize=factor_size, stepSize=0.05,
-                      maxIter=200, regParam=0.01, seed=seed)
+    # Leaf fields are many sparse one-hot columns; strong regularization (chosen on the
+    # validation cutoff) keeps the factors from memorising the training users.
+    fm = FMClassifier(labelCol="label", featuresCol="_fields", factorSize=factor_size, stepSize=0.5,
+                      maxIter=100, regParam=0.6, seed=seed)
     fm_model = Pipeline(stages=[onehot, assembler, fm]).fit(_with_leaf_columns(first, n_trees))
     sizes = np.array(fm_model.stages[0].categorySizes) + 1  # +1: the bucket for unseen leaves
     offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
