@@ -8,7 +8,7 @@ dropped. Everything downstream (features, labels, counts) reads this aligned log
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.config import EVENT_TYPES
@@ -63,21 +63,40 @@ def align_daily_counts(counts: DataFrame, users: DataFrame) -> DataFrame:
 
     Keeps cohort users' days from registration on and turns a registration day
     without a launch into one with a single stand-in launch.
+
+    Every step after the join with the cohort stays inside the join's partitioning by
+    user: each user meets their own count rows (or one empty row) in a left join, a
+    window over the user tells whether the registration day has a row, and the
+    stand-in row is emitted next to the user's first row. The result therefore comes
+    out partitioned by user, ready for the per-user windows of the features and the
+    joins with samples, with no further shuffle.
     """
     reg = users.select("user_id", "reg_day")
-    kept = counts.join(reg, "user_id").filter(F.col("day") >= F.col("reg_day")).drop("reg_day")
-    reg_rows = reg.select("user_id", F.col("reg_day").alias("day"), F.lit(True).alias("_reg_day"))
-    merged = kept.join(reg_rows, ["user_id", "day"], "full_outer")
-    needs_login = F.col("_reg_day").isNotNull() & (F.coalesce(F.col("events_launch"), F.lit(0)) == 0)
-    add = F.when(needs_login, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    c = counts.withColumnRenamed("user_id", "_uid")
+    joined = reg.join(c, (F.col("user_id") == F.col("_uid")) & (F.col("day") >= F.col("reg_day")), "left")
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    whole_user = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    on_reg = F.col("day") == F.col("reg_day")
+    joined = joined.withColumns({
+        "_has_reg_row": F.coalesce(F.max(on_reg.cast("int")).over(whole_user), F.lit(0)) == 1,
+        "_first": F.row_number().over(by_day) == 1})
+    has_reg_row, first = F.col("_has_reg_row"), F.col("_first")
+    add = F.when(on_reg & (F.coalesce(F.col("events_launch"), F.lit(0)) == 0), F.lit(1)).otherwise(F.lit(0))
 
     def count_col(name: str) -> Column:
         base = F.coalesce(F.col(name), F.lit(0).cast("bigint"))
-        return (base + add if name in ("events", "events_launch") else base).alias(name)
-
-    return merged.select(
-        "user_id", "day", count_col("events"), *[count_col(f"events_{t}") for t in EVENT_TYPES],
-        F.coalesce(F.col("value_sum"), F.lit(0).cast(SUM_TYPE)).alias("value_sum"))
+        return (base + add if name in ("events", "events_launch") else base).cast("bigint").alias(name)
+
+    names = ["events"] + [f"events_{t}" for t in EVENT_TYPES]
+    own = F.struct(F.col("day").cast("int").alias("day"), *[count_col(n) for n in names],
+                   F.coalesce(F.col("value_sum"), F.lit(0).cast(SUM_TYPE)).cast(SUM_TYPE).alias("value_sum"))
+    standin = F.struct(F.col("reg_day").cast("int").alias("day"),
+                       *[F.lit(1 if n in ("events", "events_launch") else 0).cast("bigint").alias(n) for n in names],
+                       F.lit(0).cast(SUM_TYPE).alias("value_sum"))
+    rows = (F.when(F.col("day").isNull(), F.array(standin))
+            .when(first & ~has_reg_row, F.array(own, standin))
+            .otherwise(F.array(own)))
+    return joined.select("user_id", F.explode(rows).alias("_row")).select("user_id", "_row.*")
 
 
 # Equivalent SQL for tests (DuckDB): needs the CTEs of the ingest and cohort modules first ------
