@@ -92,3 +92,43 @@ def test_recent_models_cover_each_tenure_once(prepared):
     assert scored.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     bad = scored.filter(F.col("model") != F.concat(F.lit("tenure_"), F.col("tenure"))).count()
     assert bad == 0
+
+
+@pytest.fixture(scope="module")
+def suite(prepared):
+    ts = jobs.build_training_set(prepared)
+    fitted = jobs.ModelSuite.fit(ts, ts.train_rows(), ("net_gd", "net_lbfgs", "leaf_deepfm"))
+    return ts, fitted
+
+
+def test_networks_and_leaf_model_rank_held_out_users(suite):
+    ts, fitted = suite
+    val = ts.rows_at(23)
+    scored = fitted.score(val).cache()
+    for name in ("net_gd", "net_lbfgs", "leaf_deepfm"):
+        part = scored.filter(F.col("model") == name)
+        assert part.count() == val.count()
+        assert part.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+        assert _auc(part, val) > 0.7, name
+
+
+def test_leaf_embeddings_cover_reached_leaves(suite):
+    ts, fitted = suite
+    train_leaves = leaves.gbdt_leaf_features(fitted.leaf_model, ts.train_rows())
+    table = leaves.fm_leaf_embeddings(fitted.fitted["leaf_deepfm"], train_leaves).collect()
+    reached = {(t + 1, leaf) for r in train_leaves.select("leaves").collect() for t, leaf in enumerate(r.leaves)}
+    assert {(r.tree, r.leaf) for r in table} == reached
+    assert all(len(r.factors) == 8 for r in table)
+
+
+def test_blend_weight_search_reports_true_aucs(spark, suite):
+    ts, fitted = suite
+    val = ts.rows_at(23)
+    preds = fitted.score(val).cache()
+    models = ["net_gd", "net_lbfgs", "leaf_deepfm"]
+    found = jobs.blend_weights_search(preds, val, models, rounds=1).orderBy("rank").collect()
+    assert found[0].auc == max(r.auc for r in found)
+    for r in found[:3]:
+        blend = evaluation.blend_scores(preds.filter(F.col("model").isin(*models)), weights=r.weights)
+        # Zero weights drop a model from the mean; the search blends only models with weight.
+        assert _auc(blend, val) == pytest.approx(r.auc, abs=1e-9)
