@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.config import SCORING_CUTOFF, TRAIN_CUTOFFS
@@ -85,6 +85,48 @@ def approx_event_percentiles(daily: DataFrame, accuracy: int = 10000) -> DataFra
                           F.col("_p")[2].alias("p99"))
 
 
+def feature_drift(table: DataFrame, scoring_cutoff: int = SCORING_CUTOFF, bins: int = 10,
+                  train_cutoffs: Sequence[int] = TRAIN_CUTOFFS, smoothing: float = 1e-4,
+                  accuracy: int = 10000) -> DataFrame:
+    """Population stability of every numeric feature between training and scoring rows.
+
+    Bin edges are the training rows' approximate quantiles ``1/bins .. (bins-1)/bins``
+    (one sketch aggregation for all columns). Both row sets are melted to
+    (feature, value) pairs, binned against their feature's edges (a table of features x
+    bins values, broadcast) and counted per feature, side and bin. The index is
+    ``sum((s - t) * ln(s / t))`` over bins of the training share ``t`` and scoring share
+    ``s``, each floored at ``smoothing``; above 0.2 is commonly read as a real shift.
+    """
+    cols = numeric_feature_columns(table)
+    train = table.filter(F.col("cutoff").isin(*train_cutoffs) & F.col("label").isNotNull())
+    probs = [q / bins for q in range(1, bins)]
+    edges = train.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in cols])
+    edges = edges.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("edges"))
+                                             for c in cols])).alias("_e")).select("_e.feature", "_e.edges")
+    side = (F.when(F.col("cutoff").isin(*train_cutoffs) & F.col("label").isNotNull(), F.lit("train"))
+            .when(F.col("cutoff") == scoring_cutoff, F.lit("scoring")))
+    melted = (table.select(side.alias("side"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])).alias("_f"))
+        .filter(F.col("side").isNotNull()).select("side", "_f.feature", "_f.value"))
+    binned = melted.join(F.broadcast(edges), "feature").select(
+        "feature", "side", F.size(F.filter("edges", lambda e: e < F.col("value"))).alias("bin"))
+    counts = binned.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("n"))
+    totals = Window.partitionBy("feature", "side")
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(totals))
+    wide = (shares.groupBy("feature", "bin")
+            .agg(F.sum(F.when(F.col("side") == "train", F.col("share"))).alias("t"),
+                 F.sum(F.when(F.col("side") == "scoring", F.col("share"))).alias("s")))
+    floor = F.lit(float(smoothing))
+    t = F.greatest(F.coalesce(F.col("t"), F.lit(0.0)), floor)
+    s_ = F.greatest(F.coalesce(F.col("s"), F.lit(0.0)), floor)
+    psi = wide.groupBy("feature").agg(F.sum((s_ - t) * F.log(s_ / t)).alias("psi"))
+    sizes = counts.groupBy("feature").agg(
+        F.sum(F.when(F.col("side") == "train", F.col("n"))).alias("train_rows"),
+        F.sum(F.when(F.col("side") == "scoring", F.col("n"))).alias("scoring_rows"))
+    return (psi.join(sizes, "feature").join(F.broadcast(edges), "feature")
+            .select("feature", "psi", (F.col("psi") > 0.2).alias("shifted"), "train_rows", "scoring_rows", "edges"))
+
+
 # Equivalent SQL for tests (DuckDB): needs the feature CTEs --------------------------------------
 
 def _report_ctes() -> str:

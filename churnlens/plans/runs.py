@@ -252,6 +252,11 @@ def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.feature_quantile_bins(_prep(spark, data_dir).features)
 
 
+def feature_drift_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of each feature between the training cutoffs and cutoff 30."""
+    return reports.feature_drift(_prep(spark, data_dir).features)
+
+
 def approx_event_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_event_percentiles(_prep(spark, data_dir).daily)
 

@@ -84,3 +84,33 @@ def test_numeric_feature_columns_are_the_three_blocks(spark):
     folder = os.path.join(data_root(), "sf0.001")
     cols = numeric_feature_columns(runs.feature_table(spark, folder))
     assert cols and all(c.startswith(("all_", "post_", "reg_")) for c in cols)
+
+
+def test_feature_drift_matches_brute_force(spark):
+    import math
+
+    from churnlens.operators.reports import feature_drift
+
+    # Made-up feature rows: all_a moves up by 5 at the scoring cutoff, reg_b does not move.
+    rows = [(i, 14, i % 2, float(i % 20), float(i % 7)) for i in range(200)]
+    rows += [(1000 + i, 30, None, float(i % 20 + 5), float(i % 7)) for i in range(100)]
+    rows += [(2000 + i, 23, 1, 99.0, 99.0) for i in range(10)]  # neither side: ignored
+    table = spark.createDataFrame(rows, "user_id BIGINT, cutoff INT, label INT, all_a DOUBLE, reg_b DOUBLE")
+    got = {r.feature: r for r in feature_drift(table).collect()}
+    assert set(got) == {"all_a", "reg_b"}
+    for name, idx in (("all_a", 3), ("reg_b", 4)):
+        edges = got[name].edges
+        train = [r[idx] for r in rows if r[1] == 14]
+        scoring = [r[idx] for r in rows if r[1] == 30]
+
+        def shares(values):
+            counts = [0] * (len(edges) + 1)
+            for v in values:
+                counts[sum(e < v for e in edges)] += 1
+            return [c / len(values) for c in counts]
+
+        t, s = shares(train), shares(scoring)
+        expected = sum((max(b, 1e-4) - max(a, 1e-4)) * math.log(max(b, 1e-4) / max(a, 1e-4)) for a, b in zip(t, s))
+        assert got[name].psi == pytest.approx(expected, rel=1e-9, abs=1e-12)
+        assert got[name].train_rows == 200 and got[name].scoring_rows == 100
+    assert got["all_a"].shifted and not got["reg_b"].shifted
