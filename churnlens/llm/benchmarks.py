@@ -72,16 +72,20 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     size = F.least(F.size("words"), F.lit(window))
     found = None
     for n in sorted(r[0] for r in asked.select(size).distinct().collect()):
-        known = asked.where(size == n).select("item_id", F.posexplode(_windows(F.col("words"), n)).alias("item_at", "hash"))
+        windows = _windows(F.col("words"), n)
+        # A window that recurs in its item counts once, so a monotonous text costs no pairs of places.
+        known = (asked.where(size == n).withColumn("windows", windows)
+                 .select("item_id", F.size(F.array_distinct("windows")).alias("total"), F.posexplode("windows").alias("item_at", "hash"))
+                 .groupBy("item_id", "total", "hash").agg(F.min("item_at").alias("item_at")))
         hits = (texts.select("doc_id", F.posexplode(_windows(template("text"), n)).alias("at", "hash"))
-                .join(broadcast_if_small(known), "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at"))
+                .join(broadcast_if_small(known), "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "total"))
         found = hits if found is None else found.union(hits)
     if found is None:
         return docs.sparkSession.createDataFrame([], f"doc_id {dict(docs.dtypes)[id_col]}, "
                                                  f"item_id {dict(items.dtypes)[item_col]}, share double, changed bigint")
     place = ["doc_id", "item_id", "shift"]
-    runs = found.groupBy(*place).agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"))
-    share = F.col("n") / (F.size("words") - size + 1)
+    runs = found.groupBy(*place).agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.max("total").alias("total"))
+    share = F.col("n") / F.col("total")
     runs = stored(runs.join(broadcast_if_small(asked), "item_id").withColumn("share", share).where(share >= min_share)
                   .select(*place, "share", F.slice("words", F.col("low") + 1, F.col("high") - F.col("low") + size).alias("asked"),
                           (F.col("low") + F.col("shift")).alias("from")), "benchmark-runs")

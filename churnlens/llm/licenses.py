@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.sizing import broadcast_if_small
-from churnlens.llm.tables import stored
+from churnlens.llm.tables import small_table, stored
 
 # Licence, kind of statement, wording. Full texts come without title and copyright line.
 WORDINGS = [
@@ -98,7 +98,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spark: SparkSession = docs.sparkSession
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    listed = spark.createDataFrame([(i, *w) for i, w in enumerate(wordings or WORDINGS)], "rule int, license string, kind string, text string")
+    listed = small_table(spark, [(i, *w) for i, w in enumerate(wordings or WORDINGS)],
+                         {"rule": "int", "license": "string", "kind": "string", "text": "string"})
     steps = listed.select("rule", "license", "kind", F.posexplode(sentences(F.col("text"))).alias("step", "sentence"))
     known = stored(steps.groupBy("sentence").agg(F.min(F.struct("rule", "step")).alias("x"))
                    .select("sentence", F.format_string("<%d.%d>", "x.rule", "x.step").alias("code")), "license-sentences")

@@ -14,7 +14,7 @@ import heapq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import numbered
+from churnlens.llm.tables import numbered, small_table
 
 # Slots in which the schedule repeats: weights are met to one part in this many.
 PERIOD = 1000
@@ -94,9 +94,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     if absent := [s for s in rows if weights.get(s, 0) <= 0]:
         raise ValueError(f"sources without a positive weight: {absent[:5]}")
     kind = docs.schema[source_col].dataType.simpleString()
-    plan = docs.sparkSession.createDataFrame(
-        plan_phases(rows, weights, block_rows, period),
-        f"_source {kind}, _from bigint, _to bigint, _share int, _period int, _first bigint, _missing bigint, _slots array<int>")
+    plan = small_table(docs.sparkSession, plan_phases(rows, weights, block_rows, period), {
+        "_source": kind, "_from": "bigint", "_to": "bigint", "_share": "int", "_period": "int", "_first": "bigint",
+        "_missing": "bigint", "_slots": "array<int>"})
     turn = F.col("block") - F.col("_from")
     slot = F.col("_first") + F.floor(turn / F.col("_share")) * F.col("_period") + F.get(
         "_slots", (turn % F.col("_share")).cast("int"))

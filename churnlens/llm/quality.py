@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import stored
+from churnlens.llm.tables import small_table, stored
 
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 REPEAT_WINDOW = 5
@@ -173,8 +173,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.
     # At most 3 to the power of the number of rules, however many documents vote.
     patterns = {tuple(r["_votes"]): r["count"] for r in measured.groupBy("_votes").count().collect()}
     model = fit_votes(patterns, list(rules))
-    verdicts = docs.sparkSession.createDataFrame(
-        [(list(p), model.posterior(p)) for p in patterns], "_votes array<int>, quality double")
+    verdicts = small_table(docs.sparkSession, [(p, model.posterior(p)) for p in patterns],
+                           {"_votes": "array<int>", "quality": "double"})
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (measured.drop("quality").join(F.broadcast(verdicts), "_votes").drop("_votes").withColumn("base_failed", failed)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import stored
+from churnlens.llm.tables import small_table, stored
 from churnlens.session import cut_lineage
 
 # A position along a dimension has 15 bits of value and 15 bits that tell equal values apart.
@@ -42,7 +42,7 @@ def _key(axis: Column, axes: list[str]) -> Column:
     return F.when(F.col("heavy"), F.shiftright(key, 12)).otherwise((1 << (VALUE_BITS + TIE_BITS - 12)) + key)
 
 
-def _cuts(spark, units: DataFrame, axes: list[str]) -> list[tuple[int, int, int, int]]:
+def _cuts(spark: SparkSession, units: DataFrame, axes: list[str]) -> list[tuple[int, int, int, int]]:
     """(part, axis, cut, leaves on the left) for each part that still holds several leaves.
 
     The driver keeps one row per open part, never more than there are shards. The median is
@@ -50,7 +50,9 @@ def _cuts(spark, units: DataFrame, axes: list[str]) -> list[tuple[int, int, int,
     """
     spreads = [(F.max(a) - F.min(a)).alias(f"s{i}") for i, a in enumerate(axes)]
     parts = {}
-    for r in units.where("leaves > 1").groupBy("part", "leaves").agg(F.sum("bytes").alias("bytes"), *spreads).collect():
+    for r in units.where("leaves > 1").groupBy("part", "leaves").agg(F.sum("bytes").alias("bytes"), F.count("part").alias("texts"), *spreads).collect():
+        if r["texts"] == 1:
+            continue
         widest = max(range(len(axes)), key=lambda i: r[f"s{i}"])
         left = r["leaves"] // 2
         parts[r["part"]] = {"axis": widest, "left": left, "want": r["bytes"] * left / r["leaves"], "below": 0, "prefix": 0}
@@ -60,8 +62,8 @@ def _cuts(spark, units: DataFrame, axes: list[str]) -> list[tuple[int, int, int,
     for step in range(math.ceil(bits / STEP_BITS)):
         shift = max(0, bits - STEP_BITS * (step + 1))
         width = min(STEP_BITS, bits - STEP_BITS * step)
-        known = spark.createDataFrame([(p, s["axis"], s["prefix"]) for p, s in parts.items()],
-                                      "part int, axis int, prefix bigint")
+        known = small_table(spark, [(p, s["axis"], s["prefix"]) for p, s in parts.items()],
+                            {"part": "int", "axis": "int", "prefix": "bigint"})
         bins = (units.join(F.broadcast(known), "part").withColumn("key", _key(F.col("axis"), axes))
                 .where(F.shiftright("key", shift + width) == F.col("prefix"))
                 .groupBy("part", F.shiftright("key", shift).alias("bin")).agg(F.sum("bytes").alias("bytes"))
@@ -84,8 +86,8 @@ def shard_documents(docs: DataFrame, target_bytes: int | None = None, shards: in
 
     Give ``target_bytes`` per leaf, or the number of ``shards``. Dimensions are the named
     columns and the text's size; equal texts take the smallest of their values. NULL texts
-    count as empty ones. A text whose copies outweigh a whole leaf makes its shard larger.
-    An empty table gives no rows.
+    count as empty ones. A text whose copies outweigh a whole leaf makes its shard larger and
+    leaves other numbers unused. An empty table gives no rows.
     """
     spark, kinds = docs.sparkSession, dict(docs.dtypes)
     keyed = docs.withColumn("_copies", F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))))
@@ -102,7 +104,7 @@ def shard_documents(docs: DataFrame, target_bytes: int | None = None, shards: in
         (F.col("bytes") > HEAVY_SHARE * total / shards).alias("heavy"),
         F.lit(0).alias("part"), F.lit(shards).alias("leaves"))
     while cuts := _cuts(spark, units, axes):
-        table = spark.createDataFrame(cuts, "part int, axis int, cut bigint, n_left int")
+        table = small_table(spark, cuts, {"part": "int", "axis": "int", "cut": "bigint", "n_left": "int"})
         right = F.col("cut").isNotNull() & (_key(F.col("axis"), axes) >= F.col("cut"))
         units = cut_lineage(units.join(F.broadcast(table), "part", "left").select(
             "text_id", "bytes", *axes, "tie", "heavy",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.session import new_workspace
@@ -24,6 +25,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def small_table(spark: SparkSession, rows: list[tuple], fields: dict[str, str]) -> DataFrame:
+    """A few rows known to the driver as a table of these names and types, without Python tasks."""
+    kind = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    text = json.dumps([dict(zip(fields, row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{kind}>>")))
+
+
 def numbered(df: DataFrame, groups: list[str], key: Column, name: str,
              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``df`` with ``name`` = 0, 1, ... within each group, in a repeatable random order of ``key``.
