@@ -125,16 +125,17 @@ def reachable(candidates: DataFrame) -> DataFrame:
 
     Every round doubles the length of the jumps, so a chain of n records takes log2(n) rounds.
     """
-    jumps = cut_lineage(candidates.select("file", "start", "next"))
-    reached, count = cut_lineage(jumps.where("start = 0").select("file", "start")), 0
-    while (now := reached.count()) > count:
-        count = now
-        further = reached.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start"))
-        known = candidates.select("file", "start").join(further, ["file", "start"], "left_semi")
-        reached = cut_lineage(reached.union(known).distinct())
+    starts = candidates.select("file", F.col("start").alias("next"))
+    reached = cut_lineage(candidates.where("start = 0").select("file", "start"))
+    jumps = cut_lineage(candidates.select("file", "start", "next").join(starts, ["file", "next"], "left_semi"))
+    while True:
+        # A chain only moves forward, so what a longer jump reaches is always new.
+        further = cut_lineage(reached.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start")))
+        if further.isEmpty():
+            return reached
+        reached = reached.union(further)
         after = jumps.select("file", F.col("start").alias("next"), F.col("next").alias("after"))
         jumps = cut_lineage(jumps.join(after, ["file", "next"]).select("file", "start", F.col("after").alias("next")))
-    return reached
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
