@@ -9,7 +9,7 @@ split statistics over the partitions; only the trees come back to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
@@ -57,10 +57,19 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
 
 
+def room_for_categories(rows: DataFrame, categories: Sequence[str], params: GbdtParams) -> GbdtParams:
+    """``params`` with a bin for every category value, one for NULL and one for new values."""
+    if not categories:
+        return params
+    most = max(rows.agg(*[F.count_distinct(c) for c in categories]).first())
+    return replace(params, max_bins=max(params.max_bins, most + 2))
+
+
 def fit_gbdt(train: DataFrame, numeric: Sequence[str], categories: Sequence[str] = CATEGORY_COLUMNS,
              params: GbdtParams = GbdtParams()) -> PipelineModel:
     """Fit on the labelled rows of ``train``."""
-    return gbdt_pipeline(numeric, categories, params).fit(labelled(train))
+    rows = labelled(train)
+    return gbdt_pipeline(numeric, categories, room_for_categories(rows, categories, params)).fit(rows)
 
 
 def positive_probability(scored: DataFrame, column: str = "probability"):

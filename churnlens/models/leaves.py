@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.columns import user_bucket
-from churnlens.models.gbdt import CATEGORY_COLUMNS, GbdtParams, gbdt_pipeline, labelled
+from churnlens.models.gbdt import CATEGORY_COLUMNS, GbdtParams, gbdt_pipeline, labelled, room_for_categories, score_users
 
 LEAF_TREES = GbdtParams(max_iter=50, max_depth=3)
 
@@ -39,7 +39,9 @@ LEAF_TREES = GbdtParams(max_iter=50, max_depth=3)
 def fit_leaf_model(train: DataFrame, numeric: Sequence[str], categories: Sequence[str] = CATEGORY_COLUMNS,
                    params: GbdtParams = LEAF_TREES) -> PipelineModel:
     """Boosted trees whose output includes each row's leaf index per tree."""
-    return gbdt_pipeline(numeric, categories, params, leaf_col="_leaf_vector").fit(labelled(train))
+    rows = labelled(train)
+    params = room_for_categories(rows, categories, params)
+    return gbdt_pipeline(numeric, categories, params, leaf_col="_leaf_vector").fit(rows)
 
 
 def gbdt_leaf_features(leaf_model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -61,6 +63,22 @@ class LeafDeepFm:
     offsets: np.ndarray     # first one-hot position of each tree's field
     sizes: np.ndarray       # one-hot size of each tree's field
 
+    @classmethod
+    def of(cls, fm: PipelineModel, deep: PipelineModel | None, combiner: PipelineModel | None) -> "LeafDeepFm":
+        """The model of these parts; its fields and embeddings are those of the factorization machine."""
+        sizes = np.array(fm.stages[0].categorySizes) + 1  # +1: the bucket for unseen leaves
+        offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        return cls(len(sizes), fm, deep, combiner, fm.stages[-1].factors.toArray(), offsets, sizes)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (with ``leaves``) plus ``probability``, as other fitted models give it."""
+        embed = _embedding_udf(rows.sparkSession, self.embeddings, self.offsets, self.sizes)
+        return self.combiner.transform(_two_logits(self, rows, embed))
+
+    @classmethod
+    def load(cls, folder: str) -> "LeafDeepFm":
+        return cls.of(*[PipelineModel.load(f"{folder}/{part}") for part in ("fm", "deep", "combiner")])
+
     def save(self, folder: str) -> None:
         self.fm.write().overwrite().save(f"{folder}/fm")
         self.deep.write().overwrite().save(f"{folder}/deep")
@@ -117,29 +135,27 @@ def fit_deep_fm(train_leaves: DataFrame, factor_size: int = 8, hidden: Sequence[
     n_trees = len(rows.select("leaves").first()["leaves"])
     held_out = (user_bucket("user_id", "combiner") % holdout_folds) == 0
     first, second = rows.filter(~held_out), rows.filter(held_out)
+    if second.isEmpty():
+        raise ValueError("no training user is held out for the combiner; add users or lower holdout_folds")
 
     leaf_cols = _leaf_columns(n_trees)
     onehot = OneHotEncoder(inputCols=leaf_cols, outputCols=[f"{c}_oh" for c in leaf_cols],
-                           dropLast=False, handleInvalid="keep")
+                           dropLast=False, handleInvalid="keep").fit(_with_leaf_columns(rows, n_trees))
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in leaf_cols], outputCol="_fields")
     # Leaf fields are many sparse one-hot columns; strong regularization (chosen on the
     # validation cutoff) keeps the factors from memorising the training users.
     fm = FMClassifier(labelCol="label", featuresCol="_fields", factorSize=factor_size, stepSize=0.5,
                       maxIter=100, regParam=0.6, seed=seed)
     fm_model = Pipeline(stages=[onehot, assembler, fm]).fit(_with_leaf_columns(first, n_trees))
-    sizes = np.array(fm_model.stages[0].categorySizes) + 1  # +1: the bucket for unseen leaves
-    offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    fm_stage = fm_model.stages[-1]
-    embeddings = fm_stage.factors.toArray()
-
-    embed = _embedding_udf(spark, embeddings, offsets, sizes)
+    partial = LeafDeepFm.of(fm_model, None, None)
+    embed = _embedding_udf(spark, partial.embeddings, partial.offsets, partial.sizes)
     deep_in = first.withColumn("_emb", array_to_vector(embed(F.col("leaves"))))
     mlp = MultilayerPerceptronClassifier(labelCol="label", featuresCol="_emb", solver="l-bfgs", maxIter=40,
                                          seed=seed, layers=[n_trees * factor_size, *hidden, 2])
     deep_model = Pipeline(stages=[mlp]).fit(deep_in)
 
-    partial = LeafDeepFm(n_trees, fm_model, deep_model, None, embeddings, offsets, sizes)
-    logits = _two_logits(partial, second if second.limit(1).count() else first, embed)
+    partial.deep = deep_model
+    logits = _two_logits(partial, second, embed)
     combine = Pipeline(stages=[
         VectorAssembler(inputCols=["fm_logit", "deep_logit"], outputCol="_logits"),
         LogisticRegression(labelCol="label", featuresCol="_logits")])
@@ -149,11 +165,7 @@ def fit_deep_fm(train_leaves: DataFrame, factor_size: int = 8, hidden: Sequence[
 
 def score_deep_fm(model: LeafDeepFm, rows: DataFrame, name: str = "leaf_deepfm") -> DataFrame:
     """(user_id, cutoff, model, score) for rows carrying ``leaves``."""
-    embed = _embedding_udf(rows.sparkSession, model.embeddings, model.offsets, model.sizes)
-    logits = _two_logits(model, rows, embed)
-    scored = model.combiner.transform(logits)
-    return scored.select("user_id", "cutoff", F.lit(name).alias("model"),
-                         vector_to_array("probability")[1].alias("score"))
+    return score_users(model, rows, name)
 
 
 def fm_leaf_embeddings(model: LeafDeepFm, train_leaves: DataFrame) -> DataFrame:

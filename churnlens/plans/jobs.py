@@ -14,6 +14,7 @@ and a lost executor recomputes from the checkpoint.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -217,7 +218,7 @@ def recent_rows_at(p: Prepared, cutoff: int, max_tenure: int = MAX_RECENT_TENURE
 
 def fit_and_score_recent(p: Prepared, cutoff: int, last_day: int) -> tuple[TenureModels, DataFrame]:
     train, cols = recent_training(p, last_day)
-    models = fit_recent_models(cut_lineage(train), cols)
+    models = fit_recent_models(cut_lineage(train), cols, pooled_fallback=False)
     return models, score_recent(models, recent_rows_at(p, cutoff))
 
 
@@ -268,15 +269,15 @@ def recent_users_job(p: Prepared, out_dir: str, cutoff: int = SCORING_CUTOFF,
 
 
 def blend_weights_search(preds: DataFrame, rows: DataFrame, models: Sequence[str],
-                         grid: Sequence[float] = (0.0, 0.5, 1.0, 2.0), rounds: int = 3) -> DataFrame:
+                         grid: Sequence[float] = (0.0, 0.5, 1.0, 2.0)) -> DataFrame:
     """Coordinate ascent on blend weights by validation AUC; every tried weighting, best first.
 
     Starting from equal weights, each round tries every grid value for every model
     with the other weights held, and keeps the best weighting. The candidates of one
     round (models x grid values) are blended side by side from each sample's pivoted
     scores and evaluated in one aggregation, so a round is one pass over the
-    validation rows whatever the number of models; the search stops early when a
-    round brings no gain.
+    validation rows whatever the number of models; the search ends when a round brings no
+    gain, which the finite grid guarantees.
     """
     wide = (preds.filter(F.col("model").isin(*models)).groupBy("user_id", "cutoff")
             .pivot("model", list(models)).agg(F.first("score")))
@@ -289,7 +290,7 @@ def blend_weights_search(preds: DataFrame, rows: DataFrame, models: Sequence[str
 
     best = tuple(1.0 for _ in models)
     tried: dict[tuple[float, ...], tuple] = {}
-    for _ in range(rounds):
+    while True:
         todo = {best} | {best[:i] + (g,) + best[i + 1:] for i in range(len(models)) for g in grid}
         todo = [w for w in sorted(todo) if sum(w) > 0 and w not in tried]
         if not todo:
@@ -358,8 +359,10 @@ def predict_active_users(spark: SparkSession, data_dir: str, run_dir: str,
     Stages (each written under ``run_dir``): quarantine of rejected rows, the training
     set, main-path predictions at the scoring cutoff, recent-user predictions, and
     the final list. Main-path models are blended with equal weights; recent users are
-    routed to their tenure model.
+    routed to their tenure model. Give each input its own ``run_dir``; lists for other
+    ``weights`` or another ``threshold`` are told apart by name.
     """
+    choice = hashlib.sha256(repr((sorted((weights or {}).items()), threshold)).encode()).hexdigest()[:12]
     stages = sinks.StageStore(spark, run_dir)
     p = Prepared.from_folder(spark, data_dir)
     logs = p.logs
@@ -391,5 +394,5 @@ def predict_active_users(spark: SparkSession, data_dir: str, run_dir: str,
         return routed.select("user_id", model.alias("model"), "score",
                              (F.col("score") >= threshold).cast("int").alias("active"))
 
-    return stages.stage("active_users", final)
+    return stages.stage(f"active_users-{choice}", final)
 

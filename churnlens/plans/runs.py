@@ -16,7 +16,7 @@ from churnlens.operators import align, encoding, evaluation, features, recent, r
 from churnlens.operators.features import numeric_feature_columns
 from churnlens.plans import jobs
 from churnlens.plans.prepared import Prepared
-from churnlens.session import cut_lineage, new_workspace
+from churnlens.session import checkpoint_root, cut_lineage, new_workspace
 from churnlens.sources import cohort, ingest, prep, sinks
 from churnlens.sources.tables import RawLogs
 from churnlens.streaming import incremental
@@ -438,4 +438,7 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.predict_active_users(spark, data_dir, new_workspace(spark, "predict-active"))
+    """The active-user list; a second call on the same input files resumes finished stages."""
+    tables = [f"{data_dir}/{name}.parquet" for name in ("registrations", "launches", "video_actions", "uploads")]
+    seen = sinks.input_fingerprint(spark, tables)
+    return jobs.predict_active_users(spark, data_dir, f"{checkpoint_root(spark)}/predict-active-{seen}")

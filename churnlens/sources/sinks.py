@@ -9,6 +9,7 @@ table as it was, and merging the same batch again writes the same rows.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Sequence
 
@@ -42,6 +43,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files below these paths: names, sizes and times of change."""
+    seen = []
+    for path in paths:
+        fs, p = _hadoop_fs(spark, path)
+        found = fs.listStatus(p)
+        seen += sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found)
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
+
+
 def write_predictions(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``folder`` as Parquet or CSV (with header), replacing its contents.
 

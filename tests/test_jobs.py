@@ -45,11 +45,14 @@ def test_prediction_job_resumes_and_covers_the_cohort(spark, folder, cohort):
     assert all(r.active == int(r.score >= 0.5) for r in first)
     assert all(r.model == "blend" or (r.model == f"tenure_{31 - cohort[r.user_id]}") for r in first)
     store = sinks.StageStore(spark, run_dir)
-    assert all(store.done(s) for s in ("quarantine", "training_set", "main_predictions", "recent_predictions",
-                                       "active_users"))
+    assert all(store.done(s) for s in ("quarantine", "training_set", "main_predictions", "recent_predictions"))
     # A rerun reads every finished stage instead of fitting again.
     again = sorted(jobs.predict_active_users(spark, folder, run_dir).collect())
     assert again == first
+    # Another threshold reuses the scores but gives its own list.
+    strict = jobs.predict_active_users(spark, folder, run_dir, threshold=0.9).collect()
+    assert sorted(r.user_id for r in strict) == sorted(cohort)
+    assert all(r.active == int(r.score >= 0.9) for r in strict)
 
 
 def test_backtest_reports_every_model_and_cohort(spark, folder):

@@ -126,9 +126,36 @@ def test_blend_weight_search_reports_true_aucs(spark, suite):
     val = ts.rows_at(23)
     preds = fitted.score(val).cache()
     models = ["net_gd", "net_lbfgs", "leaf_deepfm"]
-    found = jobs.blend_weights_search(preds, val, models, rounds=1).orderBy("rank").collect()
+    found = jobs.blend_weights_search(preds, val, models).orderBy("rank").collect()
     assert found[0].auc == max(r.auc for r in found)
     for r in found[:3]:
         blend = evaluation.blend_scores(preds.filter(F.col("model").isin(*models)), weights=r.weights)
         # Zero weights drop a model from the mean; the search blends only models with weight.
         assert _auc(blend, val) == pytest.approx(r.auc, abs=1e-9)
+
+
+def test_saved_leaf_model_scores_the_same(spark, suite):
+    ts, fitted = suite
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/leaf"
+    model = fitted.fitted["leaf_deepfm"]
+    model.save(folder)
+    rows = leaves.gbdt_leaf_features(fitted.leaf_model, ts.rows_at(23))
+    before = {r.user_id: r.score for r in gbdt.score_users(model, rows, "m").collect()}
+    after = {r.user_id: r.score for r in gbdt.score_users(leaves.LeafDeepFm.load(folder), rows, "m").collect()}
+    assert before == pytest.approx(after)
+
+
+def test_one_class_groups_take_the_pooled_or_their_own_rate(spark):
+    # Made-up rows: every sample of tenure 1 is active, none of tenure 2, and no other tenure occurs.
+    rows = spark.createDataFrame([(1, 1, 5)] * 3 + [(2, 0, 5)], "tenure int, label int, d1_events int")
+    pooled = recent_models.fit_recent_models(rows, ["d1_events"])
+    own = recent_models.fit_recent_models(rows, ["d1_events"], pooled_fallback=False)
+    assert pooled.constant == dict.fromkeys(range(1, 6), 0.75)
+    assert own.constant == {1: 1.0, 2: 0.0, 3: 0.75, 4: 0.75, 5: 0.75}
+
+
+def test_categories_beyond_the_bins_can_be_fitted(spark):
+    # Made-up rows: more segments than a tree's default number of bins.
+    rows = spark.createDataFrame([(f"s{i % 90}", i % 2, float(i)) for i in range(360)], "segment string, label int, x double")
+    model = gbdt.fit_gbdt(rows, ["x"], ("segment",), gbdt.GbdtParams(max_iter=1, max_depth=1))
+    assert model.transform(rows).count() == 360

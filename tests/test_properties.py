@@ -6,6 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from churnlens.functions.ranking import global_rank
+from churnlens.streaming import serving
 from churnlens.config import EVENT_TYPES
 from churnlens.operators import features, samples
 from churnlens.operators.align import daily_activity
@@ -74,3 +76,19 @@ def test_labels_never_read_before_or_on_the_cutoff(spark):
     labels = samples.label_active(smp, daily).filter(F.col("label") == 1)
     # Only users registered after the cutoff's day could show activity later; none do here.
     assert labels.count() == 0
+
+
+def test_ranks_are_consecutive_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(20_000).withColumn("x", F.xxhash64("id"))
+        ranks = sorted(r.n for r in global_rank(rows, [F.col("x")], "n").collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert ranks == list(range(1, 20_001))
+
+
+def test_new_users_are_scored_on_each_of_their_first_days(spark):
+    users = spark.createDataFrame([(1, 1), (2, 28), (3, 30), (4, 12)], "user_id bigint, reg_day int")
+    rows = {(r.user_id, r.cutoff, r.tenure) for r in serving.recent_rows(users, 30).collect()}
+    assert rows == {(u, d + k, k + 1) for u, d in ((1, 1), (2, 28), (3, 30), (4, 12)) for k in range(5) if d + k <= 30}
