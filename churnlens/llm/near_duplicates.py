@@ -28,12 +28,15 @@ from churnlens.llm.tables import stored
 from churnlens.llm.words import mixed, window_hashes, word_hashes
 
 PLACES, CHUNKS, DISTANCE = 64, 15, 29
+# A longer signature of 8-bit places tells apart the documents of a family that stay unlinked.
+LONG_PLACES, LONG_DISTANCE = 512, 143
 _RNG = np.random.default_rng(11)
 _MULTIPLIERS = _RNG.integers(1, 2**63, size=PLACES, dtype=np.uint64) | np.uint64(1)
+_LONG_MULTIPLIERS = _RNG.integers(1, 2**63, size=LONG_PLACES, dtype=np.uint64) | np.uint64(1)
 _BOUNDS = [round(i * PLACES / CHUNKS) for i in range(CHUNKS + 1)]
 # Shingles hashed, and pairs compared, at a time.
-_PIECE = 1 << 14
-_PAIRS = 1 << 18
+_PIECE = 1 << 12
+_PAIRS = 1 << 16
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
@@ -44,14 +47,14 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(window_hashes(word_hashes(words)[0], min(size, len(words))))
 
 
-def _signature(found: np.ndarray) -> np.ndarray:
-    """The low 16 bits of the smallest of each of the 64 hashes."""
-    low = np.full(PLACES, np.iinfo(np.uint64).max)
+def _signature(found: np.ndarray, multipliers: np.ndarray = _MULTIPLIERS, kind: type = np.uint16) -> np.ndarray:
+    """The low bits of the smallest value under each of the hashes."""
+    low = np.full(len(multipliers), np.iinfo(np.uint64).max)
     with np.errstate(over="ignore"):
         for i in range(0, len(found), _PIECE):
-            scaled = found[i:i + _PIECE, None] * _MULTIPLIERS
+            scaled = found[i:i + _PIECE, None] * multipliers
             np.minimum(low, (scaled ^ (scaled >> np.uint64(32))).min(axis=0), out=low)
-    return (mixed(low) & np.uint64(0xFFFF)).astype(np.uint16)
+    return mixed(low).astype(kind)
 
 
 def _signed(size: int):
@@ -70,6 +73,14 @@ def _signed(size: int):
     return run
 
 
+def _long_signed(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [_signature(shingles(t.as_py(), size), _LONG_MULTIPLIERS, np.uint8).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.binary())], ["doc_id", "marks"])
+    return run
+
+
 def _places(signatures: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, PLACES)
 
@@ -142,6 +153,7 @@ def _across(similarity: float):
         for table in _groups(batches):
             keys, docs, parts, sizes = (table.column(i).to_numpy() for i in range(4))
             marks = _places(table.column(4).to_pylist())
+            long_marks = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(-1, LONG_PLACES)
             group = np.cumsum(np.append(True, keys[1:] != keys[:-1])) - 1
             count = np.bincount(group)
             start = np.cumsum(count) - count
@@ -161,6 +173,8 @@ def _across(similarity: float):
                 near = differs.sum(axis=1) <= DISTANCE
                 i, j, differs = i[near], j[near], differs[near]
                 near = _first_common_key(marks[i], differs) == keys[i]
+                i, j = i[near], j[near]
+                near = (long_marks[i] != long_marks[j]).sum(axis=1) <= LONG_DISTANCE
                 if near.any():
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(docs[i], docs[j])[near]), pa.array(
                         np.maximum(docs[i], docs[j])[near])], ["a", "b"])
@@ -238,8 +252,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_keys = (shared.select("key", "doc_id").join(placed.select("doc_id", "part"), "doc_id")
                  .groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                  .where("low <> high").select("key"))
-    rest = (shared.join(open_keys, "key", "left_semi").join(placed, "doc_id")
-            .select("key", "doc_id", "part", "n_shingles", "signature"))
+    opened = stored(shared.join(open_keys, "key", "left_semi").select("key", "doc_id"), "open-keys")
+    used = texts.join(broadcast_if_small(opened.select("doc_id").distinct()), "doc_id", "left_semi")
+    # A repeated id may bring several texts; any of them will do for a first comparison.
+    long_marks = used.mapInArrow(_long_signed(shingle_words), "doc_id bigint, marks binary").dropDuplicates(["doc_id"])
+    rest = (opened.join(placed.join(long_marks, "doc_id"), "doc_id")
+            .select("key", "doc_id", "part", "n_shingles", "signature", "marks"))
     across = rest.repartition("key").sortWithinPartitions("key").mapInArrow(_across(similarity), "a bigint, b bigint")
     links = links.union(_confirmed(across, texts, similarity, shingle_words))
 
