@@ -37,6 +37,8 @@ _BOUNDS = [round(i * PLACES / CHUNKS) for i in range(CHUNKS + 1)]
 # Shingles hashed, and pairs compared, at a time.
 _PIECE = 1 << 12
 _PAIRS = 1 << 16
+# Texts and shingles a task keeps while it compares pairs.
+_HELD_BYTES = 32 << 20
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
@@ -186,15 +188,26 @@ def _alike(similarity: float, size: int):
     percent = round(100 * similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: tuple = (None, None)
+        known: dict[bytes, np.ndarray] = {}
+        held = 0
+
+        def found(text: bytes) -> np.ndarray:
+            """The text's shingles, kept for the other pairs of its family up to a fixed size."""
+            nonlocal held
+            if text not in known:
+                if held > _HELD_BYTES:
+                    known.clear()
+                    held = 0
+                known[text] = shingles(text, size)
+                held += len(text) + known[text].nbytes
+            return known[text]
+
         for batch in batches:
             near = []
-            for a, first, second in zip(*(batch.column(i) for i in (0, 2, 3))):
-                if last[0] != a.as_py():
-                    last = a.as_py(), shingles(first.as_py(), size)
-                other = shingles(second.as_py(), size)
-                both = len(np.intersect1d(last[1], other, assume_unique=True))
-                near.append(100 * both >= percent * (len(last[1]) + len(other) - both))
+            for first, second in zip(batch.column(2), batch.column(3)):
+                one, other = found(first.as_py()), found(second.as_py())
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                near.append(100 * both >= percent * (len(one) + len(other) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(near, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
     return run
 
