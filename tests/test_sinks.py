@@ -48,3 +48,12 @@ def test_stage_store_reuses_finished_stages(spark):
     store.stage("scores", build)
     store.stage("scores", build)
     assert len(calls) == 1
+
+
+def test_input_fingerprint_changes_with_the_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rows"
+    spark.range(5).write.parquet(folder)
+    first = sinks.input_fingerprint(spark, [folder])
+    assert sinks.input_fingerprint(spark, [folder]) == first
+    spark.range(3).write.mode("append").parquet(folder)
+    assert sinks.input_fingerprint(spark, [folder]) != first
