@@ -85,6 +85,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                                                  f"item_id {dict(items.dtypes)[item_col]}, share double, changed bigint")
     place = ["doc_id", "item_id", "shift"]
     runs = found.groupBy(*place).agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.max("total").alias("total"))
+    # Per document and item, the place that holds most of the item's windows.
+    runs = runs.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("shift", "n", "low", "high", "total"), F.struct(
+        "n", -F.col("shift"))).alias("best")).select("doc_id", "item_id", "best.*")
     share = F.col("n") / F.col("total")
     runs = stored(runs.join(broadcast_if_small(asked), "item_id").withColumn("share", share).where(share >= min_share)
                   .select(*place, "share", F.slice("words", F.col("low") + 1, F.col("high") - F.col("low") + size).alias("asked"),
