@@ -35,14 +35,14 @@ def align_registration(activity: DataFrame, users: DataFrame) -> DataFrame:
     return kept.unionByName(standins)
 
 
-def daily_counts(activity: DataFrame) -> DataFrame:
-    """Per (user_id, day): total rows, rows per event type and the exact value sum.
+def daily_counts(activity: DataFrame, *keys: str) -> DataFrame:
+    """Per (user_id, day), and ``keys`` if given: total rows, rows per event type and the exact value sum.
 
     Event types are listed explicitly, so no job runs to discover them; a partial
     aggregation combines rows of heavy accounts before the shuffle.
     """
     per_type = [F.count_if(F.col("event_type") == t).alias(f"events_{t}") for t in EVENT_TYPES]
-    return activity.groupBy("user_id", "day").agg(
+    return activity.groupBy(*keys, "user_id", "day").agg(
         F.count(F.lit(1)).alias("events"), *per_type, F.sum("value").cast(SUM_TYPE).alias("value_sum"))
 
 

@@ -28,6 +28,7 @@ from churnlens.models import gbdt, leaves, nets
 from churnlens.models.recent_models import TenureModels, fit_recent_models, score_recent
 from churnlens.operators import encoding, evaluation, recent, sequences
 from churnlens.operators.features import numeric_feature_columns
+from churnlens.operators.video_context import video_context_features
 from churnlens.plans.prepared import Prepared
 from churnlens.session import cut_lineage
 from churnlens.sources import ingest, sinks
@@ -56,21 +57,24 @@ class TrainingSet:
         return self.table.filter(F.col("cutoff") == cutoff)
 
 
-def build_training_set(p: Prepared, checkpoint: bool = True) -> TrainingSet:
-    """Feature table + encoded categories + daily sequences and their summaries.
+def build_training_set(p: Prepared, checkpoint: bool = True, models: Sequence[str] = MAIN_MODELS) -> TrainingSet:
+    """Feature table, with encoded categories, daily sequences and their summaries where ``models`` read them.
 
     Training cutoffs are those of ``p.cutoffs`` whose label ends by the validation
     cutoff. Every join is on (user_id, cutoff) between tables aggregated by user.
     """
     train_cutoffs = tuple(c for c in p.cutoffs if c + p.horizon <= p.val_cutoff and c != p.val_cutoff)
-    table = p.features
-    enc = encoding.encode_categories(table, train_cutoffs=train_cutoffs)
-    seqs = sequences.activity_sequences(p.samples, p.daily, p.window)
-    summ = sequences.sequence_features(seqs)
-    enriched = nets.net_inputs(table.join(enc, ["user_id", "cutoff"]), seqs, summ)
+    table = enriched = p.features
+    summary_cols: list[str] = []
+    if "gbdt_encoded" in models:
+        enriched = enriched.join(encoding.encode_categories(table, train_cutoffs=train_cutoffs), ["user_id", "cutoff"])
+    if {"net_gd", "net_lbfgs"}.intersection(models):
+        seqs = sequences.activity_sequences(p.samples, p.daily, p.window)
+        summ = sequences.sequence_features(seqs)
+        enriched = nets.net_inputs(enriched, seqs, summ)
+        summary_cols = [c for c in summ.columns if c not in ("user_id", "cutoff")]
     if checkpoint:
         enriched = cut_lineage(enriched)
-    summary_cols = [c for c in summ.columns if c not in ("user_id", "cutoff")]
     return TrainingSet(enriched, numeric_feature_columns(table), summary_cols, p.window, p.val_cutoff, train_cutoffs)
 
 
@@ -122,6 +126,18 @@ class ModelSuite:
             out = out.unionByName(part)
         return out
 
+    @classmethod
+    def load(cls, folder: str, names: Sequence[str]) -> "ModelSuite":
+        """The named models that ``save`` wrote to ``folder``."""
+        suite = cls()
+        for name in names:
+            if name == "leaf_deepfm":
+                suite.fitted[name] = leaves.LeafDeepFm.load(f"{folder}/{name}")
+                suite.leaf_model = PipelineModel.load(f"{folder}/{name}/trees")
+            else:
+                suite.fitted[name] = PipelineModel.load(f"{folder}/{name}")
+        return suite
+
     def save(self, folder: str) -> None:
         for name, model in self.fitted.items():
             if name == "leaf_deepfm":
@@ -172,18 +188,16 @@ def ingest_load(logs, out_dir: str) -> Load:
     """Validate the raw logs once and write the clean activity log (partitioned by day),
     the quarantine of rejected rows and the per-source validation report.
 
-    The classified rows are cached for the three writes, so the logs are read and the
-    re-deliveries resolved once.
+    The judged rows are written once and the three tables taken from there, so the logs are
+    read and the re-deliveries resolved once. Rows are gathered by day before the activity log is
+    written, large days in several tasks, which keeps the files few and of even size.
     """
-    classified = ingest.classify_raw_rows(logs.launches, logs.uploads, logs.video_actions).persist()
-    try:
-        load = Load(f"{out_dir}/activity", f"{out_dir}/quarantine", f"{out_dir}/validation_report")
-        ingest.accepted(classified).write.mode("overwrite").partitionBy("day").parquet(load.activity)
-        ingest.rejected(classified).write.mode("overwrite").parquet(load.quarantine)
-        ingest.outcome_counts(classified).write.mode("overwrite").parquet(load.report)
-        return load
-    finally:
-        classified.unpersist()
+    judged = written(ingest.classify_raw_rows(logs.launches, logs.uploads, logs.video_actions), f"{out_dir}/judged_rows")
+    load = Load(f"{out_dir}/activity", f"{out_dir}/quarantine", f"{out_dir}/validation_report")
+    ingest.accepted(judged).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(load.activity)
+    ingest.rejected(judged).write.mode("overwrite").parquet(load.quarantine)
+    ingest.outcome_counts(judged).write.mode("overwrite").parquet(load.report)
+    return load
 
 
 def written(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
@@ -226,7 +240,7 @@ def fit_and_score_recent(p: Prepared, cutoff: int, last_day: int) -> tuple[Tenur
 
 def main_gbdt_job(p: Prepared, out_dir: str) -> DataFrame:
     """Fit, validate, refit and score the main boosted-tree model; write everything."""
-    ts = build_training_set(p)
+    ts = build_training_set(p, models=("gbdt",))
     val_rows = ts.rows_at(ts.val_cutoff)
     first = ModelSuite.fit(ts, ts.train_rows(), models=("gbdt",))
     val = first.score(val_rows).unionByName(recency_predictions(val_rows))
@@ -237,8 +251,8 @@ def main_gbdt_job(p: Prepared, out_dir: str) -> DataFrame:
 
 
 def hybrid_nets_job(p: Prepared, out_dir: str) -> DataFrame:
-    ts = build_training_set(p)
     names = ("net_gd", "net_lbfgs")
+    ts = build_training_set(p, models=names)
     val_rows = ts.rows_at(ts.val_cutoff)
     first = ModelSuite.fit(ts, ts.train_rows(), models=names)
     validation_metrics(first.score(val_rows), val_rows).write.mode("overwrite").parquet(
@@ -249,7 +263,7 @@ def hybrid_nets_job(p: Prepared, out_dir: str) -> DataFrame:
 
 
 def leaf_deepfm_job(p: Prepared, out_dir: str) -> DataFrame:
-    ts = build_training_set(p)
+    ts = build_training_set(p, models=("leaf_deepfm",))
     val_rows = ts.rows_at(ts.val_cutoff)
     first = ModelSuite.fit(ts, ts.train_rows(), models=("leaf_deepfm",))
     validation_metrics(first.score(val_rows), val_rows).write.mode("overwrite").parquet(
@@ -327,9 +341,10 @@ def backtest(spark: SparkSession, data_dir: str, out_dir: str, val_cutoffs: Sequ
     routed score, for all samples and for recent ones.
     """
     results = None
+    inputs = Prepared.from_folder(spark, data_dir).materialised()
     for v in val_cutoffs:
-        p = Prepared.from_folder(spark, data_dir, cutoffs=(v - 9, v - 8, v - 7, v), val_cutoff=v)
-        ts = build_training_set(p)
+        p = inputs.with_tables(inputs.users, inputs.daily, cutoffs=(v - 9, v - 8, v - 7, v), val_cutoff=v)
+        ts = build_training_set(p, models=models)
         val_rows = ts.rows_at(v)
         suite = ModelSuite.fit(ts, ts.train_rows(), models)
         suite.save(f"{out_dir}/models/v{v}")
@@ -356,8 +371,8 @@ def predict_active_users(spark: SparkSession, data_dir: str, run_dir: str,
                          weights: Mapping[str, float] | None = None, threshold: float = 0.5) -> DataFrame:
     """From raw logs to the written active-user list; a rerun resumes finished stages.
 
-    Stages (each written under ``run_dir``): quarantine of rejected rows, the training
-    set, main-path predictions at the scoring cutoff, recent-user predictions, and
+    Stages (each written under ``run_dir``): quarantine of rejected rows, the cohort and its
+    daily activity, the training set, main-path predictions at the scoring cutoff, recent-user predictions, and
     the final list. Main-path models are blended with equal weights; recent users are
     routed to their tenure model. Give each input its own ``run_dir``; lists for other
     ``weights`` or another ``threshold`` are told apart by name.
@@ -367,6 +382,7 @@ def predict_active_users(spark: SparkSession, data_dir: str, run_dir: str,
     p = Prepared.from_folder(spark, data_dir)
     logs = p.logs
     stages.stage("quarantine", lambda: ingest.quarantine_bad_rows(logs.launches, logs.uploads, logs.video_actions))
+    p = p.with_tables(stages.stage("users", lambda: p.users), stages.stage("daily", lambda: p.daily))
     features = stages.stage("training_set", lambda: build_training_set(p, checkpoint=False).table)
     ts = TrainingSet(features, numeric_feature_columns(p.features),
                      [c for c in features.columns if "_conv_" in c or "_decay_" in c],
@@ -396,3 +412,105 @@ def predict_active_users(spark: SparkSession, data_dir: str, run_dir: str,
 
     return stages.stage(f"active_users-{choice}", final)
 
+
+def tune_gbdt(p: Prepared, out_dir: str, depths: Sequence[int] = (3, 5, 7), trees: Sequence[int] = (20, 50),
+              val_cutoffs: Sequence[int] = (21, 22, 23)) -> DataFrame:
+    """Tree depths and numbers of trees ranked by their mean validation AUC; saves the best one refitted.
+
+    Each setting is fitted on the cutoffs 9 to 7 days before a validation cutoff, so that no
+    training label reads a day after it. The fits of one cutoff run as concurrent Spark jobs.
+    """
+    settings = {f"{d}x{n}": gbdt.GbdtParams(max_depth=d, max_iter=n) for d in depths for n in trees}
+    results = None
+    for v in val_cutoffs:
+        table = cut_lineage(p.with_tables(p.users, p.daily, cutoffs=(v - 9, v - 8, v - 7, v), val_cutoff=v).features)
+        train, rows = table.filter(F.col("split") == "train"), table.filter(F.col("cutoff") == v)
+        scored = _fitted_and_scored(train, rows, {n: (numeric_feature_columns(table), s) for n, s in settings.items()})
+        metrics = cut_lineage(validation_metrics(scored, rows))
+        results = metrics if results is None else results.unionByName(metrics)
+    size = F.split("model", "x").cast("array<int>")
+    order = Window.orderBy(F.desc_nulls_last("auc"), "depth", "trees")  # one row per setting
+    ranked = (results.groupBy(size[0].alias("depth"), size[1].alias("trees"))
+              .agg(F.sum("samples").alias("samples"), F.sum("positives").alias("positives"), F.avg("auc").alias("auc"))
+              .withColumn("rank", F.row_number().over(order).cast("int")))
+    ranked = written(ranked, f"{out_dir}/settings")
+    best = ranked.filter("rank = 1").first()
+    table = cut_lineage(p.features)
+    refit = table.filter((F.col("cutoff") <= p.val_cutoff) & F.col("label").isNotNull())
+    model = gbdt.fit_gbdt(refit, numeric_feature_columns(table), params=settings[f"{best.depth}x{best.trees}"])
+    gbdt.save_model(model, f"{out_dir}/model")
+    return ranked
+
+
+def _fitted_and_scored(train: DataFrame, rows: DataFrame, settings: Mapping[str, tuple]) -> DataFrame:
+    """Scores on ``rows`` of one boosted-tree model per (feature columns, parameters)."""
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        fits = {n: pool.submit(gbdt.fit_gbdt, train, columns, params=params) for n, (columns, params) in settings.items()}
+        parts = [gbdt.score_users(f.result(), rows, n) for n, f in fits.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+FEATURE_SETS = {
+    "window": ("all_",),
+    "window_reg": ("all_", "reg_"),
+    "window_post": ("all_", "post_"),
+    "reg_post": ("reg_", "post_"),
+    "window_reg_post": ("all_", "reg_", "post_"),
+    "with_video": ("all_", "reg_", "post_", "vid_", "aud_"),
+}
+
+
+def feature_ablation(p: Prepared, out_dir: str, max_tenure: int = MAX_RECENT_TENURE) -> DataFrame:
+    """Validation AUC of the main model per feature set, for all users and for recent ones.
+
+    ``gain`` compares with the activity window alone in the same cohort.
+    """
+    actions = ingest.accepted_video_actions(p.logs.video_actions, p.period_start, p.last_day)
+    context = video_context_features(p.samples, actions, p.window).fillna(0)
+    blocks = [c for c in numeric_feature_columns(p.features) if c.startswith(("all_", "reg_", "post_"))] + context.columns[2:]
+    table = cut_lineage(p.features.join(context, ["user_id", "cutoff"]))
+    columns = {n: [c for c in blocks if c.startswith(prefixes)] for n, prefixes in FEATURE_SETS.items()}
+    rows = table.filter((F.col("cutoff") == p.val_cutoff) & F.col("label").isNotNull())
+    scored = cut_lineage(with_labels(_fitted_and_scored(
+        table.filter(F.col("split") == "train"), rows, {n: (c, gbdt.GbdtParams()) for n, c in columns.items()}), rows))
+    metrics = None
+    for cohort, members in (("all", scored), ("recent", scored.filter(F.col("tenure") <= max_tenure))):
+        part = evaluation.offline_metrics(members, by=["model"]).withColumn("cohort", F.lit(cohort))
+        metrics = part if metrics is None else metrics.unionByName(part)
+    size = F.element_at(F.create_map(*[F.lit(x) for n, c in columns.items() for x in (n, len(c))]), F.col("model"))
+    base = F.max(F.when(F.col("model") == "window", F.col("auc"))).over(Window.partitionBy("cohort"))
+    return written(metrics.select(F.col("model").alias("feature_set"), "cohort", size.alias("features"), "samples",
+                                  "positives", "auc", (F.col("auc") - base).alias("gain")), f"{out_dir}/feature_sets")
+
+
+SAVED_BY = {
+    "main-gbdt": (main_gbdt_job, ("gbdt",)),
+    "hybrid-nets": (hybrid_nets_job, ("net_gd", "net_lbfgs")),
+    "leaf-deepfm": (leaf_deepfm_job, ("leaf_deepfm",)),
+    "recent-users": (recent_users_job, ()),
+}
+
+
+def score_saved_models(p: Prepared, models_dir: str, out_dir: str, cutoff: int = SCORING_CUTOFF) -> DataFrame:
+    """Scores of all users at ``cutoff`` by every model saved below ``models_dir``; nothing is fitted again.
+
+    A training job that has not finished there yet runs first. Tenure models score the users
+    in their first days only.
+    """
+    for name, (train, _) in SAVED_BY.items():
+        if not sinks.path_exists(p.spark, f"{models_dir}/{name}/predictions/_SUCCESS"):
+            train(p, f"{models_dir}/{name}")
+    names = [m for _, models in SAVED_BY.values() for m in models]
+    rows = build_training_set(p.with_tables(p.users, p.daily, cutoffs=(cutoff,)), models=names).table
+    scored = None
+    for name, (_, models) in SAVED_BY.items():
+        if models:
+            part = ModelSuite.load(f"{models_dir}/{name}/models", models).score(rows)
+        else:
+            part = score_recent(TenureModels.load(f"{models_dir}/{name}/models", p.spark), recent_rows_at(p, cutoff))
+        part = part.select("user_id", "cutoff", "model", "score")
+        scored = part if scored is None else scored.unionByName(part)
+    return sinks.write_predictions(scored, out_dir)

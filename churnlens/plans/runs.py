@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.config import MAX_RECENT_TENURE, SCORING_CUTOFF, VALIDATION_CUTOFF
 from churnlens.models import gbdt, leaves, recent_models
-from churnlens.operators import align, encoding, evaluation, features, recent, reports, samples, sequences
+from churnlens.operators import align, encoding, evaluation, features, recent, reports, samples, sequences, sessions, video_context
 from churnlens.operators.features import numeric_feature_columns
 from churnlens.plans import jobs
 from churnlens.plans.prepared import Prepared
@@ -136,7 +136,20 @@ def sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.encode_categories(_prep(spark, data_dir).features)
+    table = _prep(spark, data_dir).features.select("user_id", "cutoff", "label", "segment", "nation")
+    return encoding.encode_categories(cut_lineage(table))  # read for the rates and again for the rows
+
+
+def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cohort user's visits to the app, with a pause of 30 minutes between them."""
+    p = _prep(spark, data_dir)
+    return sessions.app_sessions(ingest.accepted_events(p.logs.launches, p.logs.uploads, p.logs.video_actions), p.users)
+
+
+def video_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and on whose videos each sample's user acted, and the response to their own videos."""
+    p = _prep(spark, data_dir)
+    return video_context.video_context_features(p.samples, ingest.accepted_video_actions(p.logs.video_actions), p.window)
 
 
 # Recent users ---------------------------------------------------------------------
@@ -231,7 +244,7 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _prep(spark, data_dir)
-    return reports.approx_daily_active_users(align.align_registration(p.activity, p.users))
+    return reports.approx_daily_active_users(p.daily)
 
 
 def label_summary_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +347,7 @@ def fit_gbdt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suite_at_validation(spark: SparkSession, data_dir: str, models) -> tuple[jobs.TrainingSet, jobs.ModelSuite]:
-    ts = jobs.build_training_set(_prep(spark, data_dir))
+    ts = jobs.build_training_set(_prep(spark, data_dir).materialised(), models=models)
     suite = jobs.ModelSuite.fit(ts, ts.train_rows(), models)
     suite.save(new_workspace(spark, "models"))
     return ts, suite
@@ -417,20 +430,20 @@ def fit_recent_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_main_gbdt_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = jobs.main_gbdt_job(_prep(spark, data_dir), new_workspace(spark, "main-gbdt"))
+    out = jobs.main_gbdt_job(_prep(spark, data_dir).materialised(), new_workspace(spark, "main-gbdt"))
     return out.select("user_id", "cutoff", "model", "score")
 
 
 def train_hybrid_nets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.hybrid_nets_job(_prep(spark, data_dir), new_workspace(spark, "hybrid-nets"))
+    return jobs.hybrid_nets_job(_prep(spark, data_dir).materialised(), new_workspace(spark, "hybrid-nets"))
 
 
 def train_leaf_deepfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.leaf_deepfm_job(_prep(spark, data_dir), new_workspace(spark, "leaf-deepfm"))
+    return jobs.leaf_deepfm_job(_prep(spark, data_dir).materialised(), new_workspace(spark, "leaf-deepfm"))
 
 
 def recent_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.recent_users_job(_prep(spark, data_dir), new_workspace(spark, "recent-users"))
+    return jobs.recent_users_job(_prep(spark, data_dir).materialised(), new_workspace(spark, "recent-users"))
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,6 +452,26 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active-user list; a second call on the same input files resumes finished stages."""
+    return jobs.predict_active_users(spark, data_dir, f"{checkpoint_root(spark)}/predict-active-{_seen(spark, data_dir)}")
+
+
+def _seen(spark: SparkSession, data_dir: str) -> str:
+    """A name for the state of the folder's raw logs."""
     tables = [f"{data_dir}/{name}.parquet" for name in ("registrations", "launches", "video_actions", "uploads")]
-    seen = sinks.input_fingerprint(spark, tables)
-    return jobs.predict_active_users(spark, data_dir, f"{checkpoint_root(spark)}/predict-active-{seen}")
+    return sinks.input_fingerprint(spark, tables)
+
+
+def tune_gbdt_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree settings ranked by walk-forward validation; the best one is refitted and saved."""
+    return jobs.tune_gbdt(_prep(spark, data_dir).materialised(), new_workspace(spark, "tuned-gbdt"))
+
+
+def registration_feature_ablation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each block of features adds to the main model, overall and for recent users."""
+    return jobs.feature_ablation(_prep(spark, data_dir).materialised(), new_workspace(spark, "feature-sets"))
+
+
+def score_saved_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved model's scores at the scoring cutoff; models are trained only on the first call."""
+    models = f"{checkpoint_root(spark)}/saved-models-{_seen(spark, data_dir)}"
+    return jobs.score_saved_models(_prep(spark, data_dir).materialised(), models, new_workspace(spark, "daily-scores"))

@@ -53,26 +53,23 @@ def dedupe_video_actions(video_actions: DataFrame) -> DataFrame:
 
 
 def flag_redeliveries(video_actions: DataFrame) -> DataFrame:
-    """Every video action row with ``duplicate`` true for all copies but the first delivered.
+    """The columns the rules read of every row, ``duplicate`` being true for all copies but the first delivered.
 
-    Kept copies come from ``dedupe_video_actions``. Later copies are found by joining
-    the rows with each action's first ``ingest_ts``: a sort-merge join whose hot keys
-    adaptive execution splits, unlike a window, which would hold a hot action's copies
-    in one task. Copies tied with the first delivery are identical rows; their count
-    beyond one comes from a partial aggregation and they are re-emitted from the kept row.
+    One partial aggregation finds each action's first copy and how often it was delivered.
+    Only actions delivered again are joined with their rows, where equal copies are counted
+    before they move. A window would hold all copies of a hot action in one task.
     """
-    cols = video_actions.columns
-    firsts = dedupe_video_actions(video_actions)
-    first_ts = firsts.select("action_id", F.col("ingest_ts").alias("_t0"))
-    paired = video_actions.join(first_ts, "action_id")
-    later = paired.filter(F.col("ingest_ts") > F.col("_t0")).select(*cols)
-    ties = (paired.filter(F.col("ingest_ts") == F.col("_t0")).groupBy("action_id")
-            .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
-    tied = (firsts.join(ties, "action_id")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int"))))
-            .select(*cols))
-    return (firsts.select(*cols).withColumn("duplicate", F.lit(False))
-            .unionByName(later.unionByName(tied).withColumn("duplicate", F.lit(True))))
+    values = ["ingest_ts", "user_id", "action_ts", "action_type", "watch_s"]
+    rows = video_actions.select("action_id", *values)
+    actions = rows.groupBy("action_id").agg(F.min(F.struct(*values)).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    # Both uses keep the count, so that they share one shuffle of the actions.
+    kept = actions.filter(F.col("_copies") > 0).select("action_id", "_first.*", F.lit(False).alias("duplicate"))
+    again = actions.filter(F.col("_copies") > 1).select(F.col("action_id").alias("_id"), "_first")
+    copies = (rows.join(again, F.col("action_id").eqNullSafe(F.col("_id")))
+              .withColumn("_kept", F.struct(*values).eqNullSafe(F.col("_first")).cast("int"))
+              .groupBy("action_id", *values, "_kept").agg(F.count(F.lit(1)).alias("_n")))
+    later = F.explode(F.array_repeat(F.lit(True), (F.col("_n") - F.col("_kept")).cast("int")))
+    return kept.unionByName(copies.select("action_id", *values, later.alias("duplicate")))
 
 
 def launch_rows(launches: DataFrame) -> DataFrame:
@@ -163,6 +160,25 @@ def ingest_activity_log(launches: DataFrame, uploads: DataFrame, video_actions:
     return launch_rows.unionByName(upload_rows).unionByName(action_rows)
 
 
+def accepted_events(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,
+                    period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
+    """Accepted events with their source and time, for jobs that need more than the day."""
+    firsts = dedupe_video_actions(video_actions.drop("page", "video_id", "author_id")).withColumn("duplicate", F.lit(False))
+    rows = launch_rows(launches).unionByName(upload_rows(uploads)).unionByName(action_rows(firsts))
+    return (classify(rows, period_start, days).filter(F.col("reason").isNull())
+            .select("user_id", "day", "event_ts", "source", "event_type", "value"))
+
+
+def accepted_video_actions(video_actions: DataFrame, period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
+    """Accepted video actions, one row each, with their page, video and author."""
+    firsts = dedupe_video_actions(video_actions)
+    judged = firsts.withColumns({
+        "source": F.lit("video_actions"), "event_ts": F.col("action_ts"), "event_type": clean_label("action_type"),
+        "duplicate": F.lit(False)})
+    return (classify(judged, period_start, days).filter(F.col("reason").isNull())
+            .select("action_id", "user_id", "day", "page", "video_id", "author_id"))
+
+
 def quarantine_bad_rows(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,
                         period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
     """Every rejected raw row with the first rule it fails."""

@@ -35,6 +35,16 @@ def test_ingest_pushes_time_filters_into_the_scan(spark):
     assert "partial_min" in plan
 
 
+def test_redeliveries_are_found_in_two_scans_at_most(spark):
+    logs = RawLogs.read(spark, os.path.join(data_root(), "sf0.001"))
+    flagged = ingest.flag_redeliveries(logs.video_actions)
+    flagged.collect()
+    plan = _plan(flagged).split("== Initial Plan ==")[0]
+    shuffled_scans = plan.split("\n\n")[0].count("Scan parquet")
+    assert shuffled_scans - plan.split("\n\n")[0].count("ReusedExchange") <= 2
+    assert "author_id" not in plan and "page" not in plan
+
+
 def test_scans_read_only_needed_columns(spark):
     folder = os.path.join(data_root(), "sf0.001")
     plan = _plan(runs.daily_activity(spark, folder))
