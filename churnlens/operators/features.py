@@ -187,7 +187,7 @@ def feature_table(samples: DataFrame, daily: DataFrame, users: DataFrame, window
 
 def numeric_feature_columns(table: DataFrame) -> list[str]:
     """Feature columns a model may read: the three blocks, never ids or days."""
-    return [c for c in table.columns if c.startswith(("all_", "post_", "reg_"))]
+    return [c for c in table.columns if c.startswith(("all_", "post_", "reg_")) and c != "reg_day"]
 
 
 # Equivalent SQL for tests (DuckDB): straightforward per-sample windows, no run arithmetic --------

@@ -84,6 +84,7 @@ def test_numeric_feature_columns_are_the_three_blocks(spark):
     folder = os.path.join(data_root(), "sf0.001")
     cols = numeric_feature_columns(runs.feature_table(spark, folder))
     assert cols and all(c.startswith(("all_", "post_", "reg_")) for c in cols)
+    assert "reg_day" not in cols
 
 
 def test_feature_drift_matches_brute_force(spark):

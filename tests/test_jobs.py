@@ -8,7 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.models import gbdt
 from churnlens.plans import jobs, runs
+from churnlens.plans.prepared import Prepared
 from churnlens.sources import sinks
 from churnlens.sources.cohort import build_user_cohort
 from churnlens.sources.tables import RawLogs
@@ -61,3 +63,23 @@ def test_backtest_reports_every_model_and_cohort(spark, folder):
     models = set(jobs.MAIN_MODELS) | {"blend", "routed"}
     assert keys == {(v, m, c) for v in (21, 22, 23) for m in models for c in ("all", "recent")}
     assert out.filter((F.col("auc") < 0) | (F.col("auc") > 1)).count() == 0
+
+
+def test_saved_models_give_the_scores_of_their_training(spark, folder, monkeypatch):
+    monkeypatch.setattr(jobs, "SAVED_BY", {n: jobs.SAVED_BY[n] for n in ("leaf-deepfm", "recent-users")})
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    p = Prepared.from_folder(spark, folder).materialised()
+    scored = {(r.user_id, r.model): r.score for r in jobs.score_saved_models(p, f"{root}/models", f"{root}/a").collect()}
+    trained = {(r.user_id, r.model): r.score for name in jobs.SAVED_BY
+               for r in spark.read.parquet(f"{root}/models/{name}/predictions").collect()}
+    assert scored.keys() == trained.keys()
+    assert all(abs(scored[k] - trained[k]) < 1e-9 for k in trained)
+
+
+def test_tuning_ranks_every_setting_and_saves_the_best(spark, folder):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    p = Prepared.from_folder(spark, folder).materialised()
+    rows = jobs.tune_gbdt(p, root, depths=(2,), trees=(2, 4), val_cutoffs=(23,)).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == [1, 2] and {r.trees for r in rows} == {2, 4}
+    assert rows[0].auc >= rows[1].auc and len({(r.samples, r.positives) for r in rows}) == 1
+    assert gbdt.load_model(f"{root}/model").stages[-1].getNumTrees == rows[0].trees
