@@ -8,7 +8,9 @@ throughout; a text that only happens to have the same form does not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.sizing import broadcast_if_small
@@ -24,6 +26,11 @@ TOKEN = r"[0-9]+(?:[.,:/][0-9]+)*|[\p{L}\p{M}]+|[.!?]"
 NUMBER, NAME, UNIT = "#", "*", "@"
 
 
+def _once(value: Column, build: Callable[[Column], Column]) -> Column:
+    """``build`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), build), F.lit(0))
+
+
 def _typed(tokens: Column) -> Column:
     """(word, value) per token: placeholders keep their value, other words are lower-cased.
 
@@ -67,38 +74,40 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     that are NULL or have no words match nothing, and rows without an id are not reported.
     """
     asked = stored(items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item_id"), template(item_text_col).alias("words"))
-                   .where(F.size("words") > 0), "benchmark-templates")
+                   .where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id()), "benchmark-templates")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     size = F.least(F.size("words"), F.lit(window))
     found = None
     for n in sorted(r[0] for r in asked.select(size).distinct().collect()):
-        windows = _windows(F.col("words"), n)
         # A window that recurs in its item counts once, so a monotonous text costs no pairs of places.
-        known = (asked.where(size == n).withColumn("windows", windows)
-                 .select("item_id", F.size(F.array_distinct("windows")).alias("total"), F.posexplode("windows").alias("item_at", "hash"))
-                 .groupBy("item_id", "total", "hash").agg(F.min("item_at").alias("item_at")))
+        known = (asked.where(size == n).select("item", F.posexplode(_windows(F.col("words"), n)).alias("item_at", "hash"))
+                 .groupBy("item", "hash").agg(F.min("item_at").alias("item_at"))
+                 .withColumn("total", F.count("hash").over(Window.partitionBy("item"))))
         hits = (texts.select("doc_id", F.posexplode(_windows(template("text"), n)).alias("at", "hash"))
-                .join(broadcast_if_small(known), "hash").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "total"))
+                .join(broadcast_if_small(known), "hash").select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "total"))
         found = hits if found is None else found.union(hits)
     if found is None:
         return docs.sparkSession.createDataFrame([], f"doc_id {dict(docs.dtypes)[id_col]}, "
                                                  f"item_id {dict(items.dtypes)[item_col]}, share double, changed bigint")
-    place = ["doc_id", "item_id", "shift"]
-    runs = found.groupBy(*place).agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.max("total").alias("total"))
-    # Per document and item, the place that holds most of the item's windows.
-    runs = runs.groupBy("doc_id", "item_id").agg(F.max_by(F.struct("shift", "n", "low", "high", "total"), F.struct(
-        "n", -F.col("shift"))).alias("best")).select("doc_id", "item_id", "best.*")
+    runs = found.groupBy("doc_id", "item", "shift").agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.max("total").alias("total"))
     share = F.col("n") / F.col("total")
-    runs = stored(runs.join(broadcast_if_small(asked), "item_id").withColumn("share", share).where(share >= min_share)
-                  .select(*place, "share", F.slice("words", F.col("low") + 1, F.col("high") - F.col("low") + size).alias("asked"),
-                          (F.col("low") + F.col("shift")).alias("from")), "benchmark-runs")
-    held = texts.join(broadcast_if_small(runs.select("doc_id").distinct()), "doc_id", "left_semi").select(
-        "doc_id", template("text").alias("words"))
-    slots = F.filter(F.arrays_zip("asked", F.slice("words", F.col("from") + 1, F.size("asked")).alias("here")),
-                     lambda x: x["asked"]["word"].isin(NUMBER, NAME, UNIT))
-    old = F.transform("slots", lambda x: x["asked"])
-    both = F.transform("slots", lambda x: F.struct(x["asked"].alias("asked"), x["here"].alias("here")))
-    changed = F.size(F.filter("slots", lambda x: x["asked"]["value"] != x["here"]["value"]))
-    return (runs.join(held, "doc_id").withColumn("slots", slots)
-            .where(F.size(F.array_distinct(old)) == F.size(F.array_distinct(both)))
-            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min(changed).cast("bigint").alias("changed")))
+    places = stored(runs.where(share >= min_share).groupBy("doc_id", "item").agg(
+        F.collect_list(F.struct(share.alias("share"), "shift", "low", "high")).alias("places")), "benchmark-places")
+    held = texts.join(broadcast_if_small(places.select("doc_id").distinct()), "doc_id", "left_semi").select(
+        "doc_id", template("text").alias("here"))
+
+    def judged(place: Column) -> Column:
+        """(share, -changed) of a place whose slots agree, else NULL."""
+        n = place["high"] - place["low"] + F.least(F.size("words"), F.lit(window))
+        pairs = F.transform(F.sequence(place["low"], place["low"] + n - 1), lambda i: F.struct(
+            F.get("words", i).alias("asked"), F.get("here", i + place["shift"]).alias("here")))
+        return _once(F.filter(pairs, lambda x: x["asked"]["word"].isin(NUMBER, NAME, UNIT)), lambda slots: F.when(
+            F.size(F.array_distinct(F.transform(slots, lambda x: x["asked"]))) == F.size(F.array_distinct(slots)),
+            F.struct(place["share"].alias("share"), (-F.size(F.filter(
+                slots, lambda x: x["asked"]["value"] != x["here"]["value"]))).alias("same"))))
+
+    # All places of an item are checked beside one copy of the document; the best that passes counts.
+    best = F.array_max(F.transform("places", judged))
+    return (places.join(broadcast_if_small(asked), "item").join(held, "doc_id").select("doc_id", "item_id", best.alias("best"))
+            .where("best is not null").groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+            .select("doc_id", "item_id", "best.share", (-F.col("best.same")).cast("bigint").alias("changed")))

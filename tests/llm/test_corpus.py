@@ -264,6 +264,14 @@ def test_benchmark_items_are_found_with_changed_values(spark):
     assert not benchmarks.benchmark_matches(docs, items.where("item_id = 9")).collect()
 
 
+def test_a_benchmark_item_is_found_behind_a_text_of_the_same_form(spark):
+    item = "If Anna drives 12 km in 30 minutes, how far does Anna drive in 90 minutes at the same speed on the road?"
+    # Made up: first the item with values that don't agree, then word for word.
+    docs = spark.createDataFrame([(1, item.replace("Anna", "Boris", 1) + " " + item)], "doc_id bigint, text string")
+    found = benchmarks.benchmark_matches(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 1.0, 0)]
+
+
 def test_benchmark_passages_of_the_sample_are_found_and_no_others(spark):
     folder = scale_dir("sf0.01")
     items = [r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
