@@ -17,7 +17,7 @@ from churnlens.functions.sizing import broadcast_if_small
 from churnlens.llm.tables import stored
 
 WINDOW = 10
-# Share of an item's windows that a document must hold in one place.
+# Share of an item's words that a document must hold in one place, inside windows that match.
 MIN_SHARE = 0.5
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ounce ounces pound pounds ton tons "
          "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
@@ -68,39 +68,63 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                       min_share: float = MIN_SHARE) -> DataFrame:
     """(``doc_id``, ``item_id``, ``share``, ``changed``) for each item found in a document.
 
-    ``share`` is the part of the item's windows found in one place, at least ``min_share``, and
+    ``share`` is the part of the item's words found in one place, at least ``min_share``, and
     ``changed`` the number of slots with another value. Slots must agree: one value of the item is always
-    replaced by the same value. Items shorter than ``window`` words match as a whole. Texts
+    replaced by the same value. Words may be replaced, left out or put in between, as long as the
+    parts of the item move by less than a quarter of its length. Items of up to ``window`` words match as a
+    whole; those of less than two windows are sought in half windows and may miss one of these. Texts
     that are NULL or have no words match nothing, and rows without an id are not reported.
     """
     asked = stored(items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item_id"), template(item_text_col).alias("words"))
                    .where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id()), "benchmark-templates")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    size = F.least(F.size("words"), F.lit(window))
-    found = None
+    length = F.size("words")
+    size = F.when(length >= 2 * window, window).when(length > window, window // 2).otherwise(length)
+    found, item = None, Window.partitionBy("item")
     for n in sorted(r[0] for r in asked.select(size).distinct().collect()):
         # A window that recurs in its item counts once, so a monotonous text costs no pairs of places.
         known = (asked.where(size == n).select("item", F.posexplode(_windows(F.col("words"), n)).alias("item_at", "hash"))
                  .groupBy("item", "hash").agg(F.min("item_at").alias("item_at"))
-                 .withColumn("total", F.count("hash").over(Window.partitionBy("item"))))
+                 .withColumn("n", F.least(F.lit(n), F.lead("item_at").over(item.orderBy("item_at")) - F.col("item_at")))
+                 .withColumn("total", F.sum("n").over(item)).drop("n"))
         hits = (texts.select("doc_id", F.posexplode(_windows(template("text"), n)).alias("at", "hash"))
-                .join(broadcast_if_small(known), "hash").select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "total"))
+                .join(broadcast_if_small(known), "hash").select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "total", F.lit(n).alias("size")))
         found = hits if found is None else found.union(hits)
     if found is None:
         return docs.sparkSession.createDataFrame([], f"doc_id {dict(docs.dtypes)[id_col]}, "
                                                  f"item_id {dict(items.dtypes)[item_col]}, share double, changed bigint")
-    runs = found.groupBy("doc_id", "item", "shift").agg(F.count_distinct("item_at").alias("n"), F.min("item_at").alias("low"), F.max("item_at").alias("high"), F.max("total").alias("total"))
-    share = F.col("n") / F.col("total")
-    places = stored(runs.where(share >= min_share).groupBy("doc_id", "item").agg(
-        F.collect_list(F.struct(share.alias("share"), "shift", "low", "high")).alias("places")), "benchmark-places")
+    # A word put in or left out moves the rest of the item. So besides each shift alone, all shifts of a band
+    # count together. Bands overlap by half and are half an item wide, too narrow for two copies in a row.
+    band = F.floor(F.col("shift") / F.greatest(F.floor(F.col("total") / 4), F.lit(1)))
+    alone, first, second = (F.struct(F.lit(joint).alias("joint"), at.cast("bigint").alias("at"))
+                            for joint, at in ((False, F.col("shift")), (True, band - 1), (True, band)))
+    regions = (found.groupBy("doc_id", "item", "shift", "total", "size").agg(F.collect_set("item_at").alias("starts"))
+               .withColumn("region", F.explode(F.array(alone, first, second)))
+               .groupBy("doc_id", "item", "region", "total", "size").agg(
+                   F.collect_list(F.struct("shift", "starts")).alias("lines"),
+                   F.max_by("shift", F.struct(F.size("starts"), -F.col("shift"))).alias("main"))
+               .where(~F.col("region.joint") | (F.size("lines") > 1)))
+    # A window found at several shifts of a band counts at the one nearest to the band's fullest.
+    hits = F.array_sort(F.flatten(F.transform("lines", lambda x: F.transform(x["starts"], lambda at: F.struct(
+        at.alias("item_at"), F.abs(x["shift"] - F.col("main")).alias("off"), x["shift"].alias("shift"))))))
+    hits = _once(hits, lambda x: F.filter(x, lambda hit, i: (i == 0) | (hit["item_at"] != F.get(x, i - 1)["item_at"])))
+    parts = _once(hits, lambda x: F.transform(x, lambda hit, i: F.struct(
+        hit["item_at"].alias("item_at"), hit["shift"].alias("shift"),
+        F.least(F.col("size"), F.get(x, i + 1)["item_at"] - hit["item_at"]).alias("n"))))
+    covered = F.aggregate("parts", F.lit(0), lambda n, part: n + part["n"])
+    places = stored(regions.withColumn("parts", parts).withColumn("covered", covered)
+                    .where((F.col("covered") >= min_share * F.col("total"))
+                           & ((F.col("size") >= window) | (F.col("covered") >= F.col("total") - F.col("size"))))
+                    .groupBy("doc_id", "item").agg(F.collect_list(F.struct(
+                        (F.col("covered") / F.col("total")).alias("share"), "parts")).alias("places")), "benchmark-places")
     held = texts.join(broadcast_if_small(places.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", template("text").alias("here"))
 
     def judged(place: Column) -> Column:
         """(share, -changed) of a place whose slots agree, else NULL."""
-        n = place["high"] - place["low"] + F.least(F.size("words"), F.lit(window))
-        pairs = F.transform(F.sequence(place["low"], place["low"] + n - 1), lambda i: F.struct(
-            F.get("words", i).alias("asked"), F.get("here", i + place["shift"]).alias("here")))
+        pairs = F.flatten(F.transform(place["parts"], lambda part: F.transform(
+            F.sequence(part["item_at"], part["item_at"] + part["n"] - 1), lambda i: F.struct(
+                F.get("words", i).alias("asked"), F.get("here", i + part["shift"]).alias("here")))))
         return _once(F.filter(pairs, lambda x: x["asked"]["word"].isin(NUMBER, NAME, UNIT)), lambda slots: F.when(
             F.size(F.array_distinct(F.transform(slots, lambda x: x["asked"]))) == F.size(F.array_distinct(slots)),
             F.struct(place["share"].alias("share"), (-F.size(F.filter(

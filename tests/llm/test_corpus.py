@@ -272,6 +272,17 @@ def test_a_benchmark_item_is_found_behind_a_text_of_the_same_form(spark):
     assert [tuple(r) for r in found] == [(1, 7, 1.0, 0)]
 
 
+@pytest.mark.parametrize("length", [11, 15, 19, 20, 40])
+def test_benchmark_items_are_found_with_one_word_edited_anywhere(spark, length):
+    item = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(length)]
+    # Made up: the item with a word put in, replaced or left out at every place, and a text with a few of its words.
+    texts = [" ".join(["before", *item[:i], *new, *item[i + gone:], "after"])
+             for i in range(length) for new, gone in ((["new"], 0), (["new"], 1), ([], 1))]
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(item[:5]) + " and more"])), "doc_id bigint, text string")
+    found = benchmarks.benchmark_matches(docs, spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(len(texts)))
+
+
 def test_benchmark_passages_of_the_sample_are_found_and_no_others(spark):
     folder = scale_dir("sf0.01")
     items = [r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
