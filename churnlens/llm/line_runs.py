@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from churnlens.llm.tables import stored
 from churnlens.session import cut_lineage
 
-# A single line, such as a greeting, often recurs by chance.
+# A single line, such as a greeting, often recurs by chance, unless it has many words.
 MIN_LINES = 2
+LONG_LINE_WORDS = 50
 
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -25,20 +26,29 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     place = F.struct("doc", "line")
     several = (rows.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"))
                .where("first <> last").drop("last"))
-    return rows.join(several, keys).select("doc", "line", "first")
+    return rows.join(several, keys).drop(*keys)
+
+
+def _joined(level: DataFrame, apart: int) -> DataFrame:
+    """Buckets of longer runs: places in the same bucket of ``level`` both here and ``apart`` lines on."""
+    after = level.select("doc", (F.col("line") - apart).alias("line"), F.col("first").alias("then"))
+    pairs = level.join(after, ["doc", "line"]).withColumn("key", F.struct("first", "then"))
+    return cut_lineage(_shared(pairs.select("doc", "line", "key"), ["key"]))
 
 
 def line_buckets(docs: DataFrame, id_col: str, text_col: str) -> list[DataFrame]:
-    """Per power of two, (doc, line, first): places whose next 1, 2, 4, ... lines recur."""
+    """Per power of two, (doc, line, first): places whose next 1, 2, 4, ... lines recur.
+
+    The first level also says which lines are ``long``.
+    """
     lines = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-    level = stored(_shared(lines.select("doc", "line", F.unhex(F.md5("text")).alias("key")), ["key"])
+    level = stored(_shared(lines.select("doc", "line", F.unhex(F.md5("text")).alias("key"),
+                                        (F.regexp_count("text", F.lit(r"\S+")) >= LONG_LINE_WORDS).alias("long")), ["key"])
                    .dropDuplicates(["doc", "line"]), "line-buckets")
     levels, length = [], 1
     while not level.isEmpty():
         levels.append(level)
-        after = level.select("doc", (F.col("line") - length).alias("line"), F.col("first").alias("then"))
-        pairs = level.join(after, ["doc", "line"]).withColumn("key", F.struct("first", "then"))
-        level = cut_lineage(_shared(pairs.select("doc", "line", "key"), ["key"]))
+        level = _joined(level, length)
         length *= 2
     return levels
 
@@ -47,12 +57,19 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   min_lines: int = MIN_LINES) -> DataFrame:
     """(``doc``, ``line``, ``lines``, ``first``): runs of lines that an earlier place also has.
 
+    Runs have at least ``min_lines`` lines, or are a single line of ``LONG_LINE_WORDS`` words or more.
     ``first`` (doc, line) is where the run occurred before; documents count in order of their ids.
     """
     levels = line_buckets(docs, id_col, text_col)
     found = None
     for power in reversed(range(len(levels))):
-        level = levels[power].where("first <> struct(doc, line)")
+        length, level = 1 << power, levels[power]
+        if length < min_lines < 2 * length:
+            # The earliest place with as many lines may be another than that of the shorter run.
+            length, level = min_lines, _joined(level, min_lines - length)
+        elif length < min_lines:
+            level = level.where("long" if power == 0 else "false")
+        level = level.where("first <> struct(doc, line)")
         if found is not None:
             # Places known from longer runs grow by this level where both copies go on alike.
             here = levels[power].select("doc", F.col("line").alias("end"), F.col("first").alias("name"))
@@ -63,18 +80,19 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             found = grown.select("doc", "line", "first", F.when(F.col("name") == F.col("same"), F.col("lines") + (1 << power))
                                  .otherwise(F.col("lines")).alias("lines"))
             level = level.join(found.select("doc", "line"), ["doc", "line"], "left_anti")
-        new = level.select("doc", "line", "first", F.lit(1 << power).alias("lines"))
+        new = level.select("doc", "line", "first", F.lit(length).alias("lines"))
         found = cut_lineage(new if found is None else found.union(new))
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc bigint, line int, first struct<doc: bigint, line: int>, lines int")
-    return found.where(F.col("lines") >= min_lines)
+    return found
 
 
 def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          min_lines: int = MIN_LINES) -> DataFrame:
     """``docs`` without later copies of line runs, plus ``n_lines`` and ``n_removed``.
 
-    A run has at least ``min_lines`` lines, blank ones included, and its first occurrence stays. A NULL
+    A run has at least ``min_lines`` lines, blank ones included, or is one line of many words, and its
+    first occurrence stays. A NULL
     text stays NULL with 0 lines. Documents without an id stay as they are; rows that
     share an id share their deletions, so ids should be unique.
     """

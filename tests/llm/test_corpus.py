@@ -238,6 +238,9 @@ def test_line_runs_match_brute_force(docs):
         for i in range(len(lines) - 1):
             if seen.setdefault(tuple(lines[i:i + 2]), (d, i)) != (d, i):
                 gone[d] |= {i, i + 1}
+        for i, line in enumerate(lines):
+            if len(words(line)) >= line_runs.LONG_LINE_WORDS and seen.setdefault(line, (d, i)) != (d, i):
+                gone[d].add(i)
     found = rows_of(line_runs.delete_repeated_runs(docs.select("doc_id", "text")))
     for d, t in texts.items():
         lines = t.split("\n") if t is not None else []
@@ -252,6 +255,13 @@ def test_line_runs_report_their_whole_length(spark):
     assert (longest.doc, longest.line, longest.lines, tuple(longest["first"])) == (2, 1, 23, (1, 3))
 
 
+def test_long_single_lines_and_runs_behind_shorter_ones_are_deleted(spark):
+    texts = ["a\nb\nx", "a\nb\nc\ny", "a\nb\nc\nz", seq(50), seq(50), seq(49), seq(49)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = rows_of(line_runs.delete_repeated_runs(df, min_lines=3))
+    assert [found[i].n_removed for i in range(7)] == [0, 0, 3, 0, 1, 0, 0]
+
+
 def test_benchmark_items_are_found_with_changed_values(spark):
     item = "If Anna drives 12 km in 30 minutes, how far does Anna drive in 90 minutes at the same speed on the road?"
     # Made up: the item inside a text, with new values, with values that don't agree, and other texts.
