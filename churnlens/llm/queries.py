@@ -5,10 +5,13 @@ Each function takes the session and the folder, reads whole tables and returns a
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import benchmarks, licenses, line_runs, mixing, near_duplicates, quality, sharding, substrings, warc
+from churnlens.llm import (
+    benchmarks, bpe, licenses, line_runs, mixing, near_duplicates, quality, sharding, substrings, warc)
 from churnlens.llm.tables import numbered, stored
 from churnlens.session import new_workspace
 
@@ -73,3 +76,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that documents state."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, with digests of its ids and of the text they decode to.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = bpe.Bpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = _table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                      F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"))
