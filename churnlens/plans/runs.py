@@ -18,6 +18,7 @@ from churnlens.plans import jobs
 from churnlens.plans.prepared import Prepared
 from churnlens.session import checkpoint_root, cut_lineage, new_workspace
 from churnlens.sources import cohort, ingest, prep, sinks
+from churnlens.sources.keyed_table import KeyedTable
 from churnlens.sources.tables import RawLogs
 from churnlens.streaming import incremental
 
@@ -294,7 +295,7 @@ def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                           (F.lit(1.0) / (F.lit(2.0) + F.col("all_recency"))).alias("score"))
               .unionByName(at30.select("user_id", "cutoff", F.lit("days").alias("model"),
                                        (F.col("all_active_days") / F.lit(14.0)).alias("score"))))
-    table = sinks.KeyedTable(spark, new_workspace(spark, "predictions-table"), ["user_id", "cutoff", "model"],
+    table = KeyedTable(spark, new_workspace(spark, "predictions-table"), ["user_id", "cutoff", "model"],
                              sinks.PREDICTION_SCHEMA)
     table.merge(first)
     table.merge(second)

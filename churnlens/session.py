@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for any zoned conversion, adaptive execution for
 # runtime broadcast decisions, partition coalescing toward a target size and skewed-join
-# splitting, and a RocksDB state store so the streams' unbounded keyed state (one entry
-# per action and per user-day) lives off the JVM heap.
+# splitting, and a RocksDB state store so the cohort stream's unbounded keyed state (one entry
+# per registered user) lives off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

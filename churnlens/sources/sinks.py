@@ -1,17 +1,9 @@
-"""Writing results: prediction files, a keyed prediction table and resumable stages.
-
-Without a transactional table format, a keyed table is kept as numbered versions in
-one folder: a merge reads the newest complete version, replaces the rows whose key
-occurs in the batch, and writes the next version. Readers always see the newest
-version that finished (Spark's ``_SUCCESS`` marker), so a failed merge leaves the
-table as it was, and merging the same batch again writes the same rows.
-"""
+"""Writing results: prediction files, small text files and resumable stages."""
 
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -24,7 +16,8 @@ PREDICTION_SCHEMA = T.StructType([
 ])
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path for it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,22 +25,44 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return fs.exists(p)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; one of that name must not exist."""
+    fs, part = hadoop_path(spark, path + ".part")
+    out = fs.create(part, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    final = hadoop_path(spark, path)[1]
+    if fs.exists(final) or not fs.rename(part, final):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = hadoop_path(spark, path)
+    data = fs.open(p)
+    try:
+        return bytes(data.readAllBytes()).decode()
+    finally:
+        data.close()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files below these paths: names, sizes and times of change."""
     seen = []
     for path in paths:
-        fs, p = _hadoop_fs(spark, path)
+        fs, p = hadoop_path(spark, path)
         found = fs.listStatus(p)
         seen += sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found)
     return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
@@ -69,52 +84,6 @@ def write_predictions(df: DataFrame, folder: str, fmt: str = "parquet") -> DataF
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-class KeyedTable:
-    """A Parquet table with a primary key, updated by merges into numbered versions."""
-
-    _VERSION = re.compile(r"^v(\d{6})$")
-
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: T.StructType):
-        self.spark, self.folder, self.key, self.schema = spark, folder.rstrip("/"), list(key), schema
-
-    def versions(self) -> list[int]:
-        done = []
-        for name in list_children(self.spark, self.folder):
-            m = self._VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                done.append(int(m.group(1)))
-        return sorted(done)
-
-    def read(self) -> DataFrame:
-        versions = self.versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/v{versions[-1]:06d}")
-
-    def merge(self, batch: DataFrame, match: Sequence[str] | None = None, scope: DataFrame | None = None,
-              partitions: int | None = None) -> DataFrame:
-        """Replace rows by key with the batch's rows and return the new version.
-
-        By default a stored row is replaced when the batch holds its key. With
-        ``match`` (a prefix of the key, such as the user), every stored row whose
-        ``match`` columns occur in ``scope`` (default: in the batch) is removed first,
-        so a batch can also delete rows. The removal is an anti join on the matched
-        columns; both sides shuffle by them.
-        """
-        match = list(match or self.key)
-        current = self.read()
-        rows = batch.select(*self.schema.fieldNames())
-        removed = (scope if scope is not None else rows).select(*match).distinct()
-        kept = current.join(removed, match, "left_anti")
-        merged = kept.unionByName(rows)
-        if partitions:
-            merged = merged.repartition(partitions, *self.key)
-        versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        merged.write.mode("overwrite").parquet(f"{self.folder}/v{nxt:06d}")
-        return self.read()
-
-
 class StageStore:
     """Resumable stages of a job: each stage's output is written once and then reused.
 

@@ -69,7 +69,7 @@ def test_feature_bins_within_rank_error(spark, folder):
     by_feature = defaultdict(dict)
     for r in got:
         by_feature[r.feature][r.q] = r.edge
-    features = [c for c in cols if c.startswith(("all_", "post_", "reg_"))]
+    features = [c for c in cols if c.startswith(("all_", "post_", "reg_")) and c != "reg_day"]
     assert set(by_feature) == set(features)
     for f in features:
         values = sorted(float(r[cols.index(f)]) for r in train)

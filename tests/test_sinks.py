@@ -1,4 +1,4 @@
-"""Writing, merging and resuming: round trips and idempotence."""
+"""Writing and resuming: round trips and idempotence."""
 
 from __future__ import annotations
 
@@ -24,18 +24,6 @@ def test_parquet_and_csv_round_trip(spark):
         assert again.count() == 2
 
 
-def test_keyed_merge_replaces_and_is_idempotent(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
-    table = sinks.KeyedTable(spark, folder, ["user_id", "cutoff", "model"], sinks.PREDICTION_SCHEMA)
-    table.merge(_preds(spark, ROWS[:2]))
-    second = _preds(spark, [(1, 30, "recency", 0.9), (5, 30, "days", 0.2)])
-    once = sorted(table.merge(second).collect())
-    twice = sorted(table.merge(second).collect())
-    assert once == twice
-    assert {(r.user_id, r.model): r.score for r in once} == {(1, "recency"): 0.9, (2, "recency"): 1 / 3,
-                                                             (5, "days"): 0.2}
-
-
 def test_stage_store_reuses_finished_stages(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stages"
     store = sinks.StageStore(spark, folder)
