@@ -29,28 +29,26 @@ class GbdtParams:
     max_depth: int = 4
     step_size: float = 0.1
     max_bins: int = 64
-    subsampling_rate: float = 1.0
-    feature_subset: str = "all"
     seed: int = 7
 
 
-SUBSAMPLED = GbdtParams(subsampling_rate=0.8, feature_subset="0.6")
+def feature_stages(numeric: Sequence[str], categories: Sequence[str] = CATEGORY_COLUMNS) -> Pipeline:
+    """Index categories and assemble one vector."""
+    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_index", handleInvalid="keep",
+                              stringOrderType="alphabetAsc") for c in categories]
+    return Pipeline(stages=[*indexers, VectorAssembler(
+        inputCols=list(numeric) + [f"_{c}_index" for c in categories], outputCol="features")])
 
 
 def gbdt_pipeline(numeric: Sequence[str], categories: Sequence[str] = CATEGORY_COLUMNS,
                   params: GbdtParams = GbdtParams(), leaf_col: str | None = None) -> Pipeline:
     """Index categories, assemble one vector, boost trees."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_index", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in categories]
-    assembler = VectorAssembler(inputCols=list(numeric) + [f"_{c}_index" for c in categories],
-                                outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=params.max_iter,
                         maxDepth=params.max_depth, stepSize=params.step_size, maxBins=params.max_bins,
-                        subsamplingRate=params.subsampling_rate,
-                        featureSubsetStrategy=params.feature_subset, seed=params.seed)
+                        seed=params.seed)
     if leaf_col:
         gbt = gbt.setLeafCol(leaf_col)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[*feature_stages(numeric, categories).getStages(), gbt])
 
 
 def labelled(rows: DataFrame) -> DataFrame:

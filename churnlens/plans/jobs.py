@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.config import MAX_RECENT_TENURE, PERIOD_DAYS, SCORING_CUTOFF
-from churnlens.models import gbdt, leaves, nets
+from churnlens.models import calibration, gbdt, leaves, nets
+from churnlens.models.column_boosting import fit_column_boosting
 from churnlens.models.recent_models import TenureModels, fit_recent_models, score_recent
 from churnlens.operators import encoding, evaluation, recent, sequences
 from churnlens.operators.features import numeric_feature_columns
@@ -94,7 +95,7 @@ class ModelSuite:
             plain = ts.numeric
             tasks = {
                 "gbdt": lambda: gbdt.fit_gbdt(rows, plain),
-                "gbdt_subsample": lambda: gbdt.fit_gbdt(rows, plain, params=gbdt.SUBSAMPLED),
+                "gbdt_subsample": lambda: fit_column_boosting(rows, plain),
                 "gbdt_encoded": lambda: gbdt.fit_gbdt(rows, plain + ["enc_segment", "enc_nation"], categories=()),
                 "net_gd": lambda: nets.fit_hybrid_net(rows, plain, ts.summaries, "gd", ts.window),
                 "net_lbfgs": lambda: nets.fit_hybrid_net(rows, plain, ts.summaries, "lbfgs", ts.window),
@@ -332,6 +333,23 @@ def routed_scores(blend: DataFrame, recent_scores: DataFrame, rows: DataFrame) -
                                     recent_scores.select("user_id", "cutoff", "model", "score"))
 
 
+def calibrated_scores(p: Prepared, max_tenure: int = MAX_RECENT_TENURE) -> DataFrame:
+    """The score and the calibrated score of the model that serves each user, at the validation and scoring cutoffs.
+
+    Models learn from labels known by the validation cutoff, and their curves from its samples.
+    """
+    ts = build_training_set(p, models=("gbdt",))
+    rows = ts.table.filter(F.col("cutoff").isin(p.val_cutoff, SCORING_CUTOFF))
+    main = ModelSuite.fit(ts, ts.train_rows(), models=("gbdt",)).score(rows.filter(F.col("tenure") > max_tenure))
+    tenure_models, newest = fit_and_score_recent(p, p.val_cutoff, last_day=p.val_cutoff)
+    scored = main
+    for part in (newest, score_recent(tenure_models, recent_rows_at(p, SCORING_CUTOFF))):
+        scored = scored.unionByName(part.select(*main.columns))
+    scored = cut_lineage(scored.join(rows.select("user_id", "cutoff", "label"), ["user_id", "cutoff"]))
+    curves = calibration.fit_curves(scored.filter(F.col("cutoff") == p.val_cutoff))
+    return calibration.calibrate(scored, curves).select("user_id", "cutoff", "model", "score", "label", "calibrated")
+
+
 def backtest(spark: SparkSession, data_dir: str, out_dir: str, val_cutoffs: Sequence[int] = (21, 22, 23),
              models: Sequence[str] = MAIN_MODELS, max_tenure: int = MAX_RECENT_TENURE) -> DataFrame:
     """Walk forward: per validation cutoff V, fit on V-9..V-7, evaluate at V.

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from churnlens.config import MAX_RECENT_TENURE, SCORING_CUTOFF, VALIDATION_CUTOFF
 from churnlens.models import gbdt, leaves, recent_models
-from churnlens.operators import align, encoding, evaluation, features, recent, reports, samples, sequences, sessions, video_context
+from churnlens.operators import (
+    align, encoding, evaluation, features, intervals, kernels, recent, reports, rolling, samples, sequences, sessions, survival,
+    video_context)
 from churnlens.operators.features import numeric_feature_columns
 from churnlens.plans import jobs
 from churnlens.plans.prepared import Prepared
@@ -136,6 +138,12 @@ def sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.sequence_features(sequences.activity_sequences(p.samples, p.daily, p.window))
 
 
+def random_kernel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's daily sequences seen through 200 random filters."""
+    p = _prep(spark, data_dir)
+    return kernels.random_kernel_features(sequences.activity_sequences(p.samples, p.daily, p.window))
+
+
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _prep(spark, data_dir).features.select("user_id", "cutoff", "label", "segment", "nation")
     return encoding.encode_categories(cut_lineage(table))  # read for the rates and again for the rows
@@ -197,6 +205,12 @@ def route_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.route_predictions(main, tenure_scores)
 
 
+def hazard_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely new users are to stay silent for 1 to 7 days, per day since they registered."""
+    p = _prep(spark, data_dir)
+    return survival.hazard_by_day(p.users, p.daily, last_day=p.last_day)
+
+
 # Evaluation with model-free scores -------------------------------------------------
 
 def _recency_scored(p: Prepared, cutoff: int) -> DataFrame:
@@ -248,6 +262,13 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_daily_active_users(p.daily)
 
 
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users over rolling weeks and months, from one stored sketch per day."""
+    sketches = rolling.ActiveUserSketches(spark, new_workspace(spark, "active-user-sketches"))
+    sketches.add(_prep(spark, data_dir).daily.select("user_id", "day"))
+    return sketches.report()
+
+
 def label_summary_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_summary_by_cutoff(_prep(spark, data_dir).features)
 
@@ -403,13 +424,27 @@ def calibration_by_score_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration_by_score_bin(jobs.with_labels(preds, val_rows), by=["model"])
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model, their equal-weight blend and the recency yardstick by validation AUC."""
+def _compared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Validation scores of every model, their equal-weight blend and the recency yardstick, with the rows scored."""
     ts, suite = _suite_at_validation(spark, data_dir, jobs.MAIN_MODELS)
     val_rows = ts.rows_at(ts.val_cutoff)
     preds = cut_lineage(suite.score(val_rows))
-    every = preds.unionByName(evaluation.blend_scores(preds)).unionByName(jobs.recency_predictions(val_rows))
-    return jobs.rank_models(jobs.validation_metrics(every, val_rows))
+    return preds.unionByName(evaluation.blend_scores(preds)).unionByName(jobs.recency_predictions(val_rows)), val_rows
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model, their equal-weight blend and the recency yardstick by validation AUC."""
+    return jobs.rank_models(jobs.validation_metrics(*_compared(spark, data_dir)))
+
+
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's gain over the main one is more than chance: intervals from 200 resamples of the users."""
+    return intervals.metric_intervals(cut_lineage(jobs.with_labels(*_compared(spark, data_dir))))
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the main and the tenure models as comparable probabilities, at the validation and scoring cutoffs."""
+    return jobs.calibrated_scores(_prep(spark, data_dir).materialised())
 
 
 def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
