@@ -9,7 +9,10 @@ the distance share a key.
 
 Pairs inside a large group of copies are not all listed. Each document is first checked
 against the earlier document it shares most keys with, which joins most of a group. Then
-only documents of different parts are compared. Every link is confirmed on full shingle sets.
+only documents of different parts are compared, by signature, and those that may be alike form
+families. A family's shingle sets are compared inside tasks, which report only the links that join
+two parts. Large keys and families are dealt over blocks, and every two blocks meet in a task of
+their own. Every link is confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.sizing import broadcast_if_small
@@ -37,6 +40,10 @@ _BOUNDS = [round(i * PLACES / CHUNKS) for i in range(CHUNKS + 1)]
 # Shingles hashed, and pairs compared, at a time.
 _PIECE = 1 << 12
 _PAIRS = 1 << 16
+# Texts whose shingle sets a task holds before it passes them on.
+_TEXTS = 200
+# Documents of one key, and bytes of one family's shingle sets, in a block.
+_KEY_ROWS, _FAMILY_BYTES = 20_000, 8 << 20
 # Texts and shingles a task keeps while it compares pairs.
 _HELD_BYTES = 32 << 20
 
@@ -76,13 +83,50 @@ def _signed(size: int):
 
 
 def _long_signed(size: int):
+    """The longer signature, and the sorted shingle hashes, of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [_signature(shingles(t.as_py(), size), _LONG_MULTIPLIERS, np.uint8).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.binary())], ["doc_id", "marks"])
+            for start in range(0, batch.num_rows, _TEXTS):
+                some = batch.slice(start, _TEXTS)
+                found = [shingles(t.as_py(), size) for t in some.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), pa.array([_signature(f, _LONG_MULTIPLIERS, np.uint8).tobytes() for f in found], pa.binary()),
+                     pa.array([f.tobytes() for f in found], pa.binary())], ["doc_id", "marks", "shingles"])
     return run
 
 
+def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """``rows`` once for every task of their group, sorted by ``task``.
+
+    A group of n blocks has a task for every two of them and one for each alone. ``side`` tells the
+    two blocks of a task apart and is 0 in a task of one block.
+    """
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
+    return (rows.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+            .withColumns({"task": F.xxhash64(group, low, high), "side": F.when(F.col("_own") == F.col("_other"), 0)
+                          .when(F.col("_own") < F.col("_other"), 1).otherwise(2)}).drop("_own", "_other")
+            .repartition("task").sortWithinPartitions("task"))
+
+
+class _Parts:
+    """Which numbers have been joined so far."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        while (up := self.above.get(x, x)) != x:
+            self.above[x] = x = self.above.get(up, up)
+        return x
+
+    def join(self, a: int, b: int) -> bool:
+        """Whether they were apart until now."""
+        a, b = self.root(a), self.root(b)
+        self.above[max(a, b)] = min(a, b)
+        return a != b
+
+
 def _places(signatures: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, PLACES)
 
@@ -141,7 +185,8 @@ def _across(similarity: float):
     """Pairs of one key group whose parts differ, within the signature distance and size bounds.
 
     Only documents outside a group's largest part are compared with the others, so a group
-    that is already joined costs nothing. Each pair is reported under its first common key.
+    that is already joined costs nothing. Each pair counts under its first common key, and only
+    pairs that connect documents not yet connected in this task are reported.
     """
     def pairs(left: np.ndarray, start: np.ndarray, count: np.ndarray):
         """(i, j) for each left row i and every row j of its group, in pieces."""
@@ -152,11 +197,12 @@ def _across(similarity: float):
             yield np.repeat(left[a:b], n), np.repeat(start[a:b], n) + inside
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined = _Parts()
         for table in _groups(batches):
-            keys, docs, parts, sizes = (table.column(i).to_numpy() for i in range(4))
-            marks = _places(table.column(4).to_pylist())
-            long_marks = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(-1, LONG_PLACES)
-            group = np.cumsum(np.append(True, keys[1:] != keys[:-1])) - 1
+            tasks, keys, side, docs, parts, sizes = (table.column(i).to_numpy() for i in range(6))
+            marks = _places(table.column(6).to_pylist())
+            long_marks = np.frombuffer(b"".join(table.column(7).to_pylist()), np.uint8).reshape(-1, LONG_PLACES)
+            group = np.cumsum(np.append(True, tasks[1:] != tasks[:-1])) - 1
             count = np.bincount(group)
             start = np.cumsum(count) - count
             order = np.lexsort((parts, group))
@@ -168,7 +214,7 @@ def _across(similarity: float):
             small = parts != largest[group]
             left = np.flatnonzero(small)
             for i, j in pairs(left, start[group[left]], count[group[left]]):
-                near = (parts[i] != parts[j]) & (~small[j] | (docs[i] < docs[j])) & (
+                near = (parts[i] != parts[j]) & (~small[j] | (docs[i] < docs[j])) & ((side[i] == 0) | (side[i] != side[j])) & (
                     np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j]))
                 i, j = i[near], j[near]
                 differs = marks[i] != marks[j]
@@ -177,9 +223,41 @@ def _across(similarity: float):
                 near = _first_common_key(marks[i], differs) == keys[i]
                 i, j = i[near], j[near]
                 near = (long_marks[i] != long_marks[j]).sum(axis=1) <= LONG_DISTANCE
-                if near.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(docs[i], docs[j])[near]), pa.array(
-                        np.maximum(docs[i], docs[j])[near])], ["a", "b"])
+                new = [p for p in zip(docs[i[near]].tolist(), docs[j[near]].tolist()) if joined.join(*p)]
+                if new:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*new)], ["a", "b"])
+    return run
+
+
+def _joining(similarity: float):
+    """Links between parts of one family, found on whole shingle sets; none joins what another did in this task."""
+    percent = round(100 * similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches):
+            tasks = table.column(0).to_numpy()
+            cuts = np.flatnonzero(np.append(True, tasks[1:] != tasks[:-1])).tolist()
+            for a, b in zip(cuts, [*cuts[1:], len(tasks)]):
+                rows = table.slice(a, b - a)
+                side, docs, parts = (rows.column(i).to_numpy() for i in range(1, 4))
+                parts = parts.copy()
+                marks = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, LONG_PLACES)
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column(5)]
+                sizes, links = np.array([len(x) for x in sets]), []
+                for i in range(len(docs) - 1):
+                    j = np.arange(i + 1, len(docs))
+                    j = j[(parts[j] != parts[i]) & ((side[j] == 0) | (side[j] != side[i])) & (
+                        np.minimum(sizes[i], sizes[j]) >= similarity * np.maximum(sizes[i], sizes[j]))]
+                    j = j[(marks[j] != marks[i]).sum(axis=1) <= LONG_DISTANCE]
+                    for k in j.tolist():
+                        if parts[k] == parts[i]:
+                            continue
+                        both = len(np.intersect1d(sets[i], sets[k], assume_unique=True))
+                        if 100 * both >= percent * (sizes[i] + sizes[k] - both):
+                            links.append((docs[i], docs[k]))
+                            parts[parts == parts[k]] = parts[i]
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
     return run
 
 
@@ -263,16 +341,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = (each.join(parts, each.doc_id == parts.node, "left")
               .select("doc_id", F.coalesce("component", "doc_id").alias("part"), "n_shingles", "signature"))
     open_keys = (shared.select("key", "doc_id").join(placed.select("doc_id", "part"), "doc_id")
-                 .groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                 .where("low <> high").select("key"))
-    opened = stored(shared.join(open_keys, "key", "left_semi").select("key", "doc_id"), "open-keys")
+                 .groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("docs"))
+                 .where("low <> high").select("key", F.ceil(F.col("docs") / _KEY_ROWS).alias("blocks")))
+    opened = stored(shared.join(open_keys, "key").select("key", "doc_id", "blocks"), "open-keys")
     used = texts.join(broadcast_if_small(opened.select("doc_id").distinct()), "doc_id", "left_semi")
     # A repeated id may bring several texts; any of them will do for a first comparison.
-    long_marks = used.mapInArrow(_long_signed(shingle_words), "doc_id bigint, marks binary").dropDuplicates(["doc_id"])
-    rest = (opened.join(placed.join(long_marks, "doc_id"), "doc_id")
-            .select("key", "doc_id", "part", "n_shingles", "signature", "marks"))
-    across = rest.repartition("key").sortWithinPartitions("key").mapInArrow(_across(similarity), "a bigint, b bigint")
-    links = links.union(_confirmed(across, texts, similarity, shingle_words))
+    marked = stored(used.mapInArrow(_long_signed(shingle_words), "doc_id bigint, marks binary, shingles binary"), "long-signatures")
+    rest = (opened.join(placed.join(marked.select("doc_id", "marks").dropDuplicates(["doc_id"]), "doc_id"), "doc_id"))
+    across = stored(_in_blocks(rest, "key", F.col("blocks"))
+                    .select("task", "key", "side", "doc_id", "part", "n_shingles", "signature", "marks")
+                    .mapInArrow(_across(similarity), "a bigint, b bigint"), "family-links")
+
+    family = components(across)
+    members = across.select(F.col("a").alias("doc_id")).union(across.select("b")).distinct()
+    members = (members.join(family, members.doc_id == family.node, "left")
+               .select("doc_id", F.coalesce("component", "doc_id").alias("family"))
+               .join(placed.select("doc_id", "part"), "doc_id").join(marked, "doc_id"))
+    sizes = members.groupBy("family").agg(F.ceil(F.sum(F.octet_length("shingles")) / _FAMILY_BYTES).alias("blocks"))
+    links = links.union(stored(_in_blocks(members.join(sizes, "family"), "family", F.col("blocks"))
+                               .select("task", "side", "doc_id", "part", "marks", "shingles")
+                               .mapInArrow(_joining(similarity), "a bigint, b bigint"), "family-joins"))
 
     parts = components(links)
     whole = first.join(parts, first.first_id == parts.node, "left").select(
