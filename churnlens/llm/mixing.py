@@ -1,112 +1,95 @@
 """Mixing sources to target weights, never a block away from the wanted shares.
 
-Each source is cut into blocks of equal row counts. Block i of a source with weight w may be
-placed from slot i / w on and is due by slot (i + 1) / w; placing the released block with the
-earliest due slot first keeps every source within one block of its share at every moment
-(proportionate-fair scheduling). The schedule repeats after a fixed number of slots, so one
-period is planned and every row finds its place in it by arithmetic, on any corpus size.
+Each source is cut into blocks of equal row counts. While all sources last, block i of a source with
+weight w (of 1 in all) may be placed from slot i / w on and is due by slot (i + 1) / w. Placing the
+released block with the earliest due slot first keeps every source within one block of its share at
+every moment (proportionate-fair scheduling). The driver plans blocks, not rows: large corpora have
+larger blocks, so that the plan's size is bounded and every row finds its place by a join.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import numbered, small_table
+from churnlens.llm.tables import numbered
 
-# Slots in which the schedule repeats: weights are met to one part in this many.
-PERIOD = 1000
+# Rows of a block in a small corpus, and full blocks that a plan may hold.
 BLOCK_ROWS = 16
+MAX_BLOCKS = 250_000
+MAX_SOURCES = 250_000
 ROWS_PER_FILE = 50_000
 
 
-def whole_shares(weights: dict, slots: int) -> dict:
-    """Slots per period for each source: at least one, in all ``slots``, nearest to the weights."""
-    if len(weights) > slots:
-        raise ValueError(f"{len(weights)} sources do not fit into a period of {slots} slots")
-    spare, total = slots - len(weights), sum(weights.values())
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    left = slots - sum(shares.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:left]:
-        shares[s] += 1
-    return shares
-
-
-def fair_period(shares: dict) -> dict[object, list[int]]:
-    """The slots of one period given to each source, earliest due block first."""
-    slots, waiting, ready = sum(shares.values()), [], []
-    placed = {s: [] for s in shares}
-    for n, s in enumerate(shares):
-        heapq.heappush(waiting, (0, n, s))
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, n, s = heapq.heappop(waiting)
-            due = -(-(len(placed[s]) + 1) * slots // shares[s])
-            heapq.heappush(ready, (due, n, s))
-        _, n, s = heapq.heappop(ready)
-        placed[s].append(slot)
-        heapq.heappush(waiting, (len(placed[s]) * slots // shares[s], n, s))
-    return placed
-
-
-def plan_phases(rows: dict, weights: dict, block_rows: int, period: int) -> list[tuple]:
-    """Phases of the mix, one row per source still in it.
-
-    A phase ends with the last block of the first source to run out; the others go on in the
-    next with their weights scaled up. Rows: source, first and end block, blocks per period,
-    period, first slot, rows missing from short blocks so far, slots in the period.
+def fair_order(blocks: dict, weights: dict) -> list[tuple]:
+    """(source, block) of every slot, earliest due block first among those released.
+
+    Time is counted in blocks per unit of weight. It runs faster once a source has run out, as the others
+    then share its slots, and is set so that they also share what that source was ahead or behind.
     """
+    time, total = 0.0, float(sum(weights[s] for s in blocks))
+    waiting = [(0.0, n, s, 0) for n, s in enumerate(blocks)]
+    ready: list[tuple] = []
+    order = []
+    while waiting or ready:
+        # A time that was set back leaves blocks in ``ready`` that are not released yet.
+        while ready and ready[0][4] > time + 1e-9 / total:
+            _, n, s, i, release = heapq.heappop(ready)
+            heapq.heappush(waiting, (release, n, s, i))
+        while waiting and (waiting[0][0] <= time + 1e-9 / total or not ready):
+            release, n, s, i = heapq.heappop(waiting)
+            heapq.heappush(ready, ((i + 1) / weights[s], n, s, i, release))
+        _, n, s, i, _ = heapq.heappop(ready)
+        order.append((s, i))
+        time += 1 / total
+        if i + 1 < blocks[s]:
+            heapq.heappush(waiting, ((i + 1) / weights[s], n, s, i + 1))
+        elif waiting or ready:
+            behind = weights[s] * time - blocks[s]
+            total -= weights[s]
+            time += behind / total
+    return order
+
+
+def plan_blocks(rows: dict, weights: dict, block_rows: int) -> pd.DataFrame:
+    """The slot of every block and the place of its first row in the mix."""
     blocks = {s: -(-n // block_rows) for s, n in rows.items() if n}
-    used, first_slot, missing, plan = dict.fromkeys(blocks, 0), 0, 0, []
-    while active := [s for s in blocks if used[s] < blocks[s]]:
-        shares = whole_shares({s: weights[s] for s in active}, period)
-        placed = fair_period(shares)
-
-        def slot_of(s, i):
-            return i // shares[s] * period + placed[s][i % shares[s]]
-
-        over = min(active, key=lambda s: slot_of(s, blocks[s] - used[s] - 1))
-        length = slot_of(over, blocks[over] - used[over] - 1) + 1
-        for s in active:
-            taken = length // period * shares[s] + sum(p < length % period for p in placed[s])
-            plan.append((s, used[s], used[s] + taken, shares[s], period, first_slot, missing, placed[s]))
-            used[s] += taken
-        first_slot += length
-        missing += blocks[over] * block_rows - rows[over]
-    return plan
+    plan, place = [], 0
+    for slot, (s, i) in enumerate(fair_order(blocks, weights)):
+        plan.append((s, i, slot, place))
+        place += min(block_rows, rows[s] - i * block_rows)
+    return pd.DataFrame(plan, columns=["_source", "_block", "slot", "_place"])
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, source_col: str = "source",
-                key_col: str = "doc_id", block_rows: int = BLOCK_ROWS, period: int = PERIOD) -> DataFrame:
+                key_col: str = "doc_id", block_rows: int = BLOCK_ROWS, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """``docs`` with ``block`` (within its source), ``slot`` and ``position`` (0, 1, ... in the mix).
 
     Every row is kept. Without ``weights`` a source weighs the square root of its rows, which
     lifts small sources; a source that runs out leaves the mix and the rest share its slots.
-    NULL is a source of its own. Sources must fit into one period, which bounds the plan that
-    is sent to the executors. Rows of a source come in a repeatable random order.
+    NULL is a source of its own. A corpus of more than ``max_blocks`` blocks has blocks of more rows.
+    Rows of a source come in a repeatable random order. There may be up to 250,000 sources.
     """
-    counts = docs.groupBy(source_col).count().limit(period + 1).collect()
+    docs = docs.drop("block", "slot", "position")
+    counts = docs.groupBy(source_col).count().limit(MAX_SOURCES + 1).collect()
+    if len(counts) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources")
     rows = {r[0]: r[1] for r in counts}
     weights = weights or {s: n ** 0.5 for s, n in rows.items()}
     if absent := [s for s in rows if weights.get(s, 0) <= 0]:
         raise ValueError(f"sources without a positive weight: {absent[:5]}")
+    block_rows = max(block_rows, -(-sum(rows.values()) // max_blocks))
     kind = docs.schema[source_col].dataType.simpleString()
-    plan = small_table(docs.sparkSession, plan_phases(rows, weights, block_rows, period), {
-        "_source": kind, "_from": "bigint", "_to": "bigint", "_share": "int", "_period": "int", "_first": "bigint",
-        "_missing": "bigint", "_slots": "array<int>"})
-    turn = F.col("block") - F.col("_from")
-    slot = F.col("_first") + F.floor(turn / F.col("_share")) * F.col("_period") + F.get(
-        "_slots", (turn % F.col("_share")).cast("int"))
-    placed = numbered(docs.drop("block", "slot", "position"), [source_col], F.col(key_col), "_row").withColumn(
-        "block", F.floor(F.col("_row") / block_rows))
-    same = placed[source_col].eqNullSafe(F.col("_source")) & (F.col("block") >= F.col("_from")) & (
-        F.col("block") < F.col("_to"))
-    return (placed.join(F.broadcast(plan), same).withColumn("slot", slot)
-            .withColumn("position", F.col("slot") * block_rows + F.col("_row") % block_rows - F.col("_missing"))
-            .drop("_row", *plan.columns))
+    plan = docs.sparkSession.createDataFrame(plan_blocks(rows, weights, block_rows).astype({"_source": object}),
+                                             f"_source {kind}, _block bigint, slot bigint, _place bigint")
+    placed = numbered(docs, [source_col], F.col(key_col), "_row").withColumn("block", F.floor(F.col("_row") / block_rows))
+    same = placed[source_col].eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    return (placed.join(F.broadcast(plan), same)
+            .withColumn("position", F.col("_place") + F.col("_row") % block_rows)
+            .drop("_row", "_source", "_block", "_place"))
 
 
 def in_mixed_order(mixed: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -115,3 +98,11 @@ def in_mixed_order(mixed: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> Data
     files = (last or 0) // rows_per_file + 1
     return (mixed.withColumn("_file", F.floor(F.col("position") / rows_per_file).cast("int"))
             .repartitionById(files, "_file").drop("_file").sortWithinPartitions("position"))
+
+
+def place_in_files(rows: DataFrame) -> F.Column:
+    """A number that grows in the order of the files ``rows`` are read from; NULL if they come from no files."""
+    if not rows.inputFiles():
+        return F.lit(None).cast("bigint")
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("bigint")
+    return F.shiftleft(part, 33) + F.col("_metadata.row_index")

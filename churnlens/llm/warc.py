@@ -3,7 +3,9 @@
 A reader that starts in the middle of an archive finds records by their first line, but that
 line may also stand inside a payload. So every occurrence is only a candidate: its header
 says where the next record would start. Starting from the first byte of each file and
-following these links by pointer jumping keeps exactly the real records.
+following these links keeps exactly the real records. Inside a split a task follows them itself;
+from split to split they are followed by pointer jumping, with one row for each place where a
+split may be entered.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.sizing import broadcast_if_small
-from churnlens.llm.tables import stored
+from churnlens.llm.tables import ROWS_PER_BUCKET, stored
 from churnlens.session import cut_lineage
 
 MAGIC, END = "WARC/1.0\r\n", "\r\n\r\n"
@@ -82,33 +84,69 @@ def _parsed(record: bytes) -> tuple[int | None, tuple]:
     return len(head) + 4 + size + 4, (*about, len(payload), hashlib.sha1(payload).hexdigest())
 
 
-def _segments(with_bytes: bool):
-    """Each piece between two first lines with its place in the split, as a candidate record."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, at = None, 0
-        for batch in batches:
-            places, lengths, sizes, fields = [], [], [], []
-            for file, block, value in zip(*(c.to_pylist() for c in batch.columns)):
-                if split != (file, block):
-                    split, at = (file, block), 0
-                places.append(at)
-                lengths.append(len(value))
-                at += len(value) + len(MAGIC)
-                if not with_bytes:
-                    size, about = _parsed(value)
-                    sizes.append(size)
-                    fields.append(about)
-            if with_bytes:
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(places, pa.int64()), batch.column(2)],
-                                                 ["file", "block", "at", "value"])
-                continue
-            kinds = [pa.string()] * 4 + [pa.int64(), pa.string()]
-            columns = zip(*fields) if fields else [[]] * 6
+_FIELDS = [x.split()[0] for x in RECORD.split(", ")]
+SEGMENTS = "at bigint, size bigint, leaves bigint, " + RECORD
+_SEGMENT = pa.struct([("at", pa.int64()), ("size", pa.int64()), ("leaves", pa.int64()),
+                      *[(f, pa.int64() if f == "payload_bytes" else pa.string()) for f in _FIELDS]])
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per split: its bytes and what stands behind each first line in it.
+
+    ``at`` is the place behind the first line, and ``leaves`` where the chain from there leaves the split. It
+    is NULL if the chain breaks off, as it does when a payload only looks like a record.
+    """
+    def row(split: tuple, end: int, found: list[dict]) -> pa.RecordBatch:
+        leaves = {}
+        for x in reversed(found):
+            following = None if x["size"] is None else x["at"] + x["size"] + len(MAGIC)
+            x["leaves"] = following if following is None or following >= end else leaves.get(following)
+            leaves[x["at"]] = x["leaves"]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([split[0]]), pa.array([split[1]], pa.int64()), pa.array([end], pa.int64()), pa.array([found], pa.list_(_SEGMENT))],
+            ["file", "block", "bytes", "segments"])
+
+    split, at, found = None, 0, []
+    for batch in batches:
+        for file, block, value in zip(*batch.columns):
+            if split != (now := (file.as_py(), block.as_py())):
+                if found:
+                    yield row(split, at, found)
+                split, at, found = now, 0, []
+            size, about = _parsed(value.as_py())
+            found.append({"at": at, "size": size} | dict(zip(_FIELDS, about)))
+            at += len(value.as_buffer()) + len(MAGIC)
+    if found:
+        yield row(split, at, found)
+
+
+def _followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records on the chain from the place where each split is entered."""
+    for batch in batches:
+        for file, base, entry, segments in zip(*batch.columns):
+            known = {x["at"].as_py(): x for x in segments.values if x["size"].is_valid}
+            at, real = entry.as_py(), []
+            while at in known:
+                real.append(known[at].as_py())
+                at += real[-1]["size"] + len(MAGIC)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(places, pa.int64()), pa.array(lengths, pa.int64()),
-                 pa.array(sizes, pa.int64()), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                ["file", "block", "at", "length", "size", *[x.split()[0] for x in RECORD.split(", ")]])
-    return run
+                [pa.array([file.as_py()] * len(real)), pa.array([base.as_py() + x["at"] - len(MAGIC) for x in real]),
+                 *[pa.array([x[f] for x in real], pa.int64() if f == "payload_bytes" else pa.string()) for f in _FIELDS]],
+                ["file", "start", *_FIELDS])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What stands between two first lines, with its place in the split."""
+    split, at = None, 0
+    for batch in batches:
+        places = []
+        for file, block, value in zip(*batch.columns):
+            if split != (now := (file.as_py(), block.as_py())):
+                split, at = now, 0
+            places.append(at)
+            at += len(value.as_buffer()) + len(MAGIC)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(places, pa.int64()), batch.column(2)],
+                                         ["file", "block", "at", "value"])
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +155,7 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = [_parsed(MAGIC.encode().join(p["value"] for p in pieces))[1] for pieces in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:2], *[pa.array([f[i] for f in fields], pa.int64() if i == 4 else pa.string()) for i in range(6)]],
-            ["file", "start", *[x.split()[0] for x in RECORD.split(", ")]])
+            ["file", "start", *_FIELDS])
 
 
 def reachable(candidates: DataFrame) -> DataFrame:
@@ -126,16 +164,20 @@ def reachable(candidates: DataFrame) -> DataFrame:
     Every round doubles the length of the jumps, so a chain of n records takes log2(n) rounds.
     """
     starts = candidates.select("file", F.col("start").alias("next"))
-    reached = cut_lineage(candidates.where("start = 0").select("file", "start"))
-    jumps = cut_lineage(candidates.select("file", "start", "next").join(starts, ["file", "next"], "left_semi"))
+    # A few bytes for each split of the archives: many small files would only cost space.
+    few = max(1, candidates.count() // ROWS_PER_BUCKET)
+    reached = cut_lineage(candidates.where("start = 0").select("file", "start").coalesce(few))
+    jumps = cut_lineage(candidates.select("file", "start", "next").join(starts, ["file", "next"], "left_semi").coalesce(few))
     while True:
         # A chain only moves forward, so what a longer jump reaches is always new.
-        further = cut_lineage(reached.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start")))
+        further = cut_lineage(reached.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start"))
+                              .coalesce(few))
         if further.isEmpty():
             return reached
         reached = reached.union(further)
         after = jumps.select("file", F.col("start").alias("next"), F.col("next").alias("after"))
-        jumps = cut_lineage(jumps.join(after, ["file", "next"]).select("file", "start", F.col("after").alias("next")))
+        jumps = cut_lineage(jumps.join(after, ["file", "next"]).select("file", "start", F.col("after").alias("next"))
+                            .coalesce(few))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,17 +189,23 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     raw = spark.read.option("lineSep", MAGIC).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.col("value").cast("binary"))
-    found = stored(raw.mapInArrow(_segments(False), "file string, block bigint, at bigint, length bigint, "
-                                  "size bigint, " + RECORD), "warc-segments")
+    found = stored(raw.mapInArrow(_described, f"file string, block bigint, bytes bigint, segments array<struct<{SEGMENTS}>>"),
+                   "warc-splits")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (found.groupBy("file", "block").agg(F.max(F.col("at") + F.col("length") + len(MAGIC)).alias("bytes"))
-              .select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base")))
-    start = F.col("base") + F.col("at") - len(MAGIC)
-    placed = found.join(splits, ["file", "block"]).withColumn("start", start).withColumn(
-        "next", start + len(MAGIC) + F.col("size"))
-    real = reachable(placed.where("size is not null and start >= 0"))
-    fields = [x.split()[0] for x in RECORD.split(", ")]
-    records = stored(placed.join(real, ["file", "start"]).select("file", "start", *fields), "warc-records")
+    splits = found.select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
+    splits = broadcast_if_small(stored(splits, "warc-offsets"))
+    # Places are counted from the first byte of the file, where its first record starts.
+    placed = (found.join(splits, ["file", "block"]).select("file", "block", "base", F.inline(F.transform(
+        "segments", lambda x: F.struct(x["at"].alias("at"), x["size"].alias("size"), x["leaves"].alias("leaves")))))
+        .withColumns({"start": F.col("base") + F.col("at") - len(MAGIC), "next": F.col("base") + F.col("leaves") - len(MAGIC)}))
+    candidates = placed.where("size is not null and start >= 0").select("file", "start", "next", "block", "base", "at")
+    entered = candidates.where("next is not null").select("file", F.col("next").alias("start")).distinct()
+    entries = stored(candidates.join(broadcast_if_small(entered), ["file", "start"], "left_semi")
+                     .union(candidates.where("start = 0")), "warc-entries")
+    real = entries.join(reachable(entries), ["file", "start"]).select("file", "block", "base", "at")
+    records = stored(found.join(broadcast_if_small(stored(real, "warc-entered")), ["file", "block"])
+                     .select("file", "base", "at", "segments").mapInArrow(_followed, f"file string, start bigint, {RECORD}"),
+                     "warc-records")
 
     broken = records.where("payload_digest is null").select("file", "start")
     if not broken.isEmpty():
@@ -166,16 +214,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                   .join(records.select("file", F.col("start").alias("from"), F.col("start").alias("own")), ["file", "from"], "left")
                   .withColumn("start", F.last("own", ignorenulls=True).over(inside))
                   .join(broken, ["file", "start"], "left_semi").select("file", "block", "at", "start"))
-        pieces = (raw.mapInArrow(_segments(True), "file string, block bigint, at bigint, value binary")
+        pieces = (raw.mapInArrow(_pieces, "file string, block bigint, at bigint, value binary")
                   .join(broadcast_if_small(stored(owners, "warc-pieces")), ["file", "block", "at"])
                   .groupBy("file", "start").agg(F.sort_array(F.collect_list(F.struct("block", "at", "value"))).alias("pieces")))
         mended = pieces.mapInArrow(_whole, f"file string, start bigint, {RECORD}")
         records = stored(records.where("payload_digest is not null").union(mended), "warc-mended")
 
+    revisits = records.where("record_type = 'revisit'")
     stored_once = records.where("record_type <> 'revisit'").select(
-        F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("n"), F.col("payload_digest").alias("d")
-        ).dropDuplicates(["refers_to"])
-    return (records.join(stored_once, "refers_to", "left")
-            .withColumn("payload_bytes", F.coalesce("n", "payload_bytes"))
-            .withColumn("payload_digest", F.coalesce("d", "payload_digest"))
-            .select("file", "start", *fields))
+        F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("n"), F.col("payload_digest").alias("d"))
+    # Only records that a revisit names are looked up; all others stay where they are.
+    named = broadcast_if_small(revisits.select("refers_to").distinct())
+    whole = revisits.join(stored_once.join(named, "refers_to", "left_semi").dropDuplicates(["refers_to"]), "refers_to", "left")
+    return records.where("record_type is null or record_type <> 'revisit'").select("file", "start", *_FIELDS).union(
+        whole.withColumns({"payload_bytes": F.coalesce("n", "payload_bytes"), "payload_digest": F.coalesce("d", "payload_digest")})
+        .select("file", "start", *_FIELDS))

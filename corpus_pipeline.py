@@ -46,8 +46,12 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with the shard they belong to, each of about 64 MB of text."""
-    return sharding.shard_documents(docs, target_bytes=SHARD_BYTES)
+    """All documents with the shard they belong to, each of about 64 MB of text, and their place in the mix.
+
+    A shard read in the order of ``mix_place`` interleaves its sources as the whole corpus does.
+    """
+    placed = docs.withColumn("mix_place", mixing.place_in_files(docs))
+    return sharding.shard_documents(placed, target_bytes=SHARD_BYTES).sortWithinPartitions("shard", "mix_place")
 
 
 STAGES = [

@@ -166,25 +166,35 @@ def test_sharding_takes_odd_rows(odd):
     assert sorted(r.doc_id for r in found) == list(range(len(ODD_TEXTS))) and {r.shard for r in found} <= {0, 1, 2}
 
 
-@pytest.mark.parametrize("weights", [None, {"s0": 5, "s1": 3, "s2": 1, None: 1}])
-def test_mix_stays_within_a_block_of_the_target(spark, weights):
-    counts = {"s0": 400, "s1": 250, "s2": 90, None: 33}
+@pytest.mark.parametrize("weights,counts", [
+    (None, {"s0": 400, "s1": 250, "s2": 90, None: 33}), ({"s0": 5, "s1": 3, "s2": 1, None: 1}, {"s0": 400, "s1": 250, "s2": 90, None: 33}),
+    ({"big": 0.9, "small": 0.1}, {"big": 90_000, "small": 12_000}), ({"a": 2 ** 0.5, "b": 3 ** 0.5, "c": 1e-3}, {"a": 9000, "b": 9000, "c": 60})])
+def test_mix_stays_within_a_block_of_the_given_weights(spark, weights, counts):
     rows = [(i, s) for i, s in enumerate(s for s, n in counts.items() for _ in range(n))]
     df = spark.createDataFrame(rows, "doc_id bigint, source string")
-    mixed = sorted(mixing.mix_sources(df, weights, block_rows=4, period=100).collect(), key=lambda r: r.position)
+    mixed = sorted(mixing.mix_sources(df, weights, block_rows=4).collect(), key=lambda r: r.position)
     assert [r.position for r in mixed] == list(range(len(rows))) and len({r.doc_id for r in mixed}) == len(rows)
     weights = weights or {s: n ** 0.5 for s, n in counts.items()}
-    order = [next(r.source for r in mixed if r.slot == s) for s in range(mixed[-1].slot + 1)]
+    order = {r.slot: r.source for r in mixed}
     left = {s: -(-n // 4) for s, n in counts.items()}
-    given, since = Counter(), 0
-    shares = mixing.whole_shares(weights, 100)
-    for slot, s in enumerate(order):
-        given[s] += 1
-        assert all(abs(given[x] - (slot + 1 - since) * n / 100) < 1 for x, n in shares.items())
-        left[s] -= 1
-        if not left[s]:
-            given, since = Counter(), slot + 1
-            shares = mixing.whole_shares({x: w for x, w in weights.items() if left[x]}, 100) if any(left.values()) else {}
+    # What each source should have by now: its share of every slot among the sources not used up.
+    given, wanted, limit = Counter(), Counter(), 1
+    for slot in range(len(order)):
+        live = {s: weights[s] for s, n in left.items() if n}
+        for s, w in live.items():
+            wanted[s] += w / sum(live.values())
+        given[order[slot]] += 1
+        left[order[slot]] -= 1
+        assert all(abs(given[s] - wanted[s]) < limit + 1e-6 for s in live), slot
+        limit += not left[order[slot]]  # a source that leaves hands what it was ahead or behind to the others
+
+
+def test_many_sources_are_mixed_and_large_corpora_have_larger_blocks(spark):
+    rows = [(i, f"s{i % 1500}") for i in range(6000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string"), block_rows=1, max_blocks=3000).collect()
+    assert sorted(r.position for r in mixed) == list(range(6000)) and max(r.slot for r in mixed) == 2999
+    firsts = sorted(mixed, key=lambda r: r.position)[:3000]
+    assert len({r.source for r in firsts}) == 1500
 
 
 def test_mixed_files_follow_the_order(spark, sample):
@@ -346,7 +356,14 @@ def test_pipeline_keeps_columns_and_acts_at_every_stage(spark):
         docs = tables.stored(stage(spark, docs, folder), "stage")
         assert docs.columns[:len(columns)] == columns
         left.append(docs.count())
-    assert left[0] > left[1] > left[2] > left[3] == left[4] == left[5] > 0 and docs.columns == [*columns, "shard"]
+    assert left[0] > left[1] > left[2] > left[3] == left[4] == left[5] > 0 and docs.columns == [*columns, "mix_place", "shard"]
+    # Each shard, read in the order of the mix, alternates between sources as the weights ask.
+    rows = sorted(docs.collect(), key=lambda r: r.mix_place)
+    assert len({r.mix_place for r in rows}) == len(rows)
+    counts = Counter(r.source for r in rows)
+    half = Counter(r.source for r in rows[:len(rows) // 2])
+    total = sum(n ** 0.5 for n in counts.values())
+    assert all(abs(half[s] - min(n, len(rows) / 2 * n ** 0.5 / total)) <= 40 for s, n in counts.items())
 
 
 def test_pipeline_takes_odd_and_empty_tables(spark, odd):
