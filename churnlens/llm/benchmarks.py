@@ -19,6 +19,8 @@ from churnlens.llm.tables import stored
 WINDOW = 10
 # Share of an item's words that a document must hold in one place, inside windows that match.
 MIN_SHARE = 0.5
+# Items with fewer plain words, such as "12" or "Yes", stand in any text by chance.
+MIN_PLAIN_WORDS = 5
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ounce ounces pound pounds ton tons "
          "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
          "month months year years cent cents dollar dollars euro euros percent degrees").split()
@@ -63,6 +65,17 @@ def _windows(words: Column, size: int) -> Column:
     return F.get(F.transform(F.array(F.transform(words, lambda x: F.xxhash64(x["word"]))), hashed), F.lit(0))
 
 
+def _plain_words(words: Column) -> Column:
+    """How many template words are no placeholders."""
+    return F.size(F.filter(words, lambda x: ~x["word"].isin(NUMBER, NAME, UNIT)))
+
+
+def items_too_short(items: DataFrame, item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The items that ``benchmark_matches`` cannot look for, with their number of plain words."""
+    return (items.withColumn("plain_words", _plain_words(template(item_text_col)))
+            .where((F.col("plain_words") < MIN_PLAIN_WORDS) | F.col(item_col).isNull()))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
                       min_share: float = MIN_SHARE) -> DataFrame:
@@ -72,11 +85,12 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     ``changed`` the number of slots with another value. Slots must agree: one value of the item is always
     replaced by the same value. Words may be replaced, left out or put in between, as long as the
     parts of the item move by less than a quarter of its length. Items of up to ``window`` words match as a
-    whole; those of less than two windows are sought in half windows and may miss one of these. Texts
+    whole; those of less than two windows are sought in half windows and may miss one of these. Items of fewer than
+    ``MIN_PLAIN_WORDS`` plain words are not sought; ``items_too_short`` lists them. Texts
     that are NULL or have no words match nothing, and rows without an id are not reported.
     """
     asked = stored(items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item_id"), template(item_text_col).alias("words"))
-                   .where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id()), "benchmark-templates")
+                   .where(_plain_words(F.col("words")) >= MIN_PLAIN_WORDS).withColumn("item", F.monotonically_increasing_id()), "benchmark-templates")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     length = F.size("words")
     size = F.when(length >= 2 * window, window).when(length > window, window // 2).otherwise(length)

@@ -2,8 +2,8 @@
 
 The known licence texts are cut into sentences, each with an identifier, and a licence is a rule:
 an ordered list of identifiers. Documents are cut the same way. A document carries a licence
-if the identifiers of its known sentences contain the rule's list in one piece, whatever other
-sentences stand between them.
+if its sentences contain the rule's list in one piece. An unknown sentence breaks the list, since it may
+add a condition and so make another licence. Names of owners inside a sentence don't matter.
 """
 
 from __future__ import annotations
@@ -55,6 +55,16 @@ terms of the GNU General Public License as published by the Free Software Founda
     ("GPL-2.0-or-later", "notice", """This program is free software; you can redistribute it and/or modify it under the
 terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or
 (at your option) any later version."""),
+    ("LGPL-2.1-or-later", "notice", """This library is free software; you can redistribute it and/or modify it under the
+terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+License, or (at your option) any later version."""),
+    ("MPL-2.0", "notice", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at"""),
+    ("Unlicense", "text", """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
+    ("BSL-1.0", "notice", "Distributed under the Boost Software License, Version 1.0."),
     ("MIT", "notice", "Released under the MIT License."),
     ("MIT", "notice", "Licensed under the MIT License."),
     ("MIT", "notice", "This project is licensed under the MIT License."),
@@ -71,15 +81,24 @@ terms of the GNU General Public License as published by the Free Software Founda
 ]
 
 
+# Parts of a sentence that name the owner, and what they are read as. A name may hold a stop.
+OWNERS = [
+    (r"(?is)(neither the names? of\s+).{1,200}?(\s+nor the names of)", "$1the copyright holder$2"),
+    (r"(?is)(this software is provided by\s+).{1,200}?(\W+as is\W)", "$1the copyright holders and contributors$2"),
+]
+
+
 def sentences(text: Column) -> Column:
     """The text's sentences in order, in lower-case letters and digits with single blanks.
 
     A sentence ends at a stop, colon or semicolon before white space, or at a line that ends a
     sentence or paragraph; other line breaks only wrap it.
     """
+    for pattern, words in OWNERS:
+        text = F.regexp_replace(text, pattern, words)
     parts = F.split(text, r"(?<=[.!?:;])\s+|\n\s*\n")
-    return F.filter(F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))),
-                    lambda s: s != "")
+    # The number or letter of a list item is no sentence of its own.
+    return F.filter(F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))), lambda s: ~F.regexp_like(s, F.lit("^([0-9]{0,2}|[a-z])$")))
 
 
 def _lines(text: Column) -> Column:
@@ -91,8 +110,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   wordings: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """(``doc_id``, ``license``, ``kind``, ``sentence``) for each licence a document carries.
 
-    ``sentence`` is the place of the rule's first known sentence. A licence whose sentences are also part
-    of a longer one found in the same document is reported only when nothing of its own is missing.
+    ``sentence`` is the place of the rule's first known sentence.
     NULL and empty texts carry none. Rows without an id are not reported; repeated rows count once.
     """
     spark: SparkSession = docs.sparkSession
@@ -111,7 +129,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         seen = seen.select("doc_id", F.lit(way).alias("way"), "at", "code")
         found = seen if found is None else found.union(seen)
     ordered = (found.distinct().groupBy("doc_id", "way").agg(F.sort_array(F.collect_list(F.struct("at", "code"))).alias("seen"))
-               .withColumn("present", F.array_join(F.transform("seen", lambda x: x["code"]), "")))
+               .withColumn("present", F.array_join(F.transform("seen", lambda x, i: F.when(
+                   x["at"] == F.get("seen", i - 1)["at"] + 1, x["code"]).otherwise(F.concat(F.lit("|"), x["code"]))), "")))
     first = F.filter("seen", lambda x: x["code"] == F.concat(F.substring_index("codes", ">", 1), F.lit(">")))
     return (ordered.join(F.broadcast(rules), F.contains("present", "codes"))
             .groupBy("doc_id", "license", "kind").agg(F.min(F.get(first, F.lit(0))["at"]).alias("sentence")))

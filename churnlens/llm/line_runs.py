@@ -19,6 +19,14 @@ from churnlens.session import cut_lineage
 # A single line, such as a greeting, often recurs by chance, unless it has many words.
 MIN_LINES = 2
 LONG_LINE_WORDS = 50
+# Blank lines and lone brackets recur everywhere. They are skipped over when runs are compared.
+SAYS_SOMETHING = r"[\p{L}\p{N}]"
+
+
+def telling_lines(text: F.Column) -> F.Column:
+    """(``text``, ``at``) of the lines with a letter or digit, ``at`` counting all lines from 0."""
+    return F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.struct(x.alias("text"), i.alias("at"))),
+                    lambda x: F.regexp_like(x["text"], F.lit(SAYS_SOMETHING)))
 
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,7 +49,8 @@ def line_buckets(docs: DataFrame, id_col: str, text_col: str) -> list[DataFrame]
 
     The first level also says which lines are ``long``.
     """
-    lines = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
+    lines = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.posexplode(telling_lines(F.col(text_col))).alias("line", "x")
+                        ).select("doc", "line", "x.text")
     level = stored(_shared(lines.select("doc", "line", F.unhex(F.md5("text")).alias("key"),
                                         (F.regexp_count("text", F.lit(r"\S+")) >= LONG_LINE_WORDS).alias("long")), ["key"])
                    .dropDuplicates(["doc", "line"]), "line-buckets")
@@ -57,6 +66,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   min_lines: int = MIN_LINES) -> DataFrame:
     """(``doc``, ``line``, ``lines``, ``first``): runs of lines that an earlier place also has.
 
+    Only lines with a letter or digit are compared and counted; ``line`` is the place among them.
+
     Runs have at least ``min_lines`` lines, or are a single line of ``LONG_LINE_WORDS`` words or more.
     ``first`` (doc, line) is where the run occurred before; documents count in order of their ids.
     """
@@ -91,9 +102,8 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          min_lines: int = MIN_LINES) -> DataFrame:
     """``docs`` without later copies of line runs, plus ``n_lines`` and ``n_removed``.
 
-    A run has at least ``min_lines`` lines, blank ones included, or is one line of many words, and its
-    first occurrence stays. A NULL
-    text stays NULL with 0 lines. Documents without an id stay as they are; rows that
+    A run has at least ``min_lines`` lines with a letter or digit, or is one line of many words, and its
+    first occurrence stays. Blank lines and brackets inside a run go with it. A NULL text stays NULL with 0 lines. Documents without an id stay as they are; rows that
     share an id share their deletions, so ids should be unique.
     """
     runs = repeated_runs(docs.where(F.col(id_col).isNotNull()), id_col, text_col, min_lines)
@@ -101,13 +111,20 @@ def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     covered = F.coalesce(F.max(F.col("line") + F.col("lines")).over(before), F.lit(0))
     # Kept stretches lie between the end of all runs so far and the start of the next.
     gaps = (runs.withColumn("from", covered).withColumn("to", F.col("line") + F.col("lines")).groupBy("doc")
-            .agg(F.sort_array(F.collect_list(F.when(F.col("line") > F.col("from"), F.struct("from", F.col("line").alias("to")))))
+            .agg(F.sort_array(F.collect_list(F.when(F.col("line") >= F.col("from"), F.struct("from", F.col("line").alias("to")))))
                  .alias("_gaps"), F.max("to").alias("_end")))
     lines = F.split(text_col, "\n")
     count = F.greatest(F.coalesce(F.size(lines), F.lit(0)), F.lit(0))
     rest = F.concat(F.col("_gaps"), F.array(F.struct(F.col("_end").alias("from"), F.greatest("_end", "n_lines").alias("to"))))
-    kept = F.get(F.transform(F.array(lines), lambda x: F.flatten(F.transform(
-        rest, lambda g: F.slice(x, g["from"] + 1, g["to"] - g["from"])))), F.lit(0))
+
+    def stretch(x: F.Column, g: F.Column) -> F.Column:
+        """The lines of a kept stretch, from behind the last deleted line up to the next."""
+        start = F.coalesce(F.get(x["told"], g["from"] - 1) + 1, F.lit(0))
+        return F.slice(x["lines"], start + 1, F.coalesce(F.get(x["told"], g["to"]), F.col("n_lines")) - start)
+
+    told = F.transform(telling_lines(F.col(text_col)), lambda x: x["at"])
+    kept = F.get(F.transform(F.array(F.struct(lines.alias("lines"), told.alias("told"))),
+                             lambda x: F.flatten(F.transform(rest, lambda g: stretch(x, g)))), F.lit(0))
     return (docs.withColumn("n_lines", count).join(gaps.withColumnRenamed("doc", id_col), id_col, "left")
             .withColumn("_kept", F.when(F.col("_end").isNotNull(), kept))
             .withColumn("n_removed", F.when(F.col("_end").isNotNull(), F.col("n_lines") - F.size("_kept")).otherwise(0))

@@ -244,11 +244,11 @@ def test_line_runs_match_brute_force(docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     seen, gone = {}, defaultdict(set)
     for d in sorted(texts):
-        lines = (texts[d] or "").split("\n") if texts[d] is not None else []
-        for i in range(len(lines) - 1):
-            if seen.setdefault(tuple(lines[i:i + 2]), (d, i)) != (d, i):
-                gone[d] |= {i, i + 1}
-        for i, line in enumerate(lines):
+        lines = [(i, x) for i, x in enumerate((texts[d] or "").split("\n")) if re.search(r"\w", x)]
+        for (i, one), (j, other) in zip(lines, lines[1:]):
+            if seen.setdefault((one, other), (d, i)) != (d, i):
+                gone[d] |= set(range(i, j + 1))
+        for i, line in lines:
             if len(words(line)) >= line_runs.LONG_LINE_WORDS and seen.setdefault(line, (d, i)) != (d, i):
                 gone[d].add(i)
     found = rows_of(line_runs.delete_repeated_runs(docs.select("doc_id", "text")))
@@ -272,6 +272,29 @@ def test_long_single_lines_and_runs_behind_shorter_ones_are_deleted(spark):
     assert [found[i].n_removed for i in range(7)] == [0, 0, 3, 0, 1, 0, 0]
 
 
+def test_blank_lines_and_brackets_alone_are_no_run(spark):
+    # Made up: paragraphs two blank lines apart, code that ends in brackets, and a run with blanks inside.
+    texts = ["a b\n\n\nc d\n}\n}", "e f\n\n\ng h\n}\n}", "\n\ni\nx\n\ny\n\nj", "k\n}\nx\n}\ny\n\nl"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [rows_of(line_runs.delete_repeated_runs(df))[i].text for i in range(4)] == [*texts[:3], "k\n}\n\nl"]
+
+
+def test_short_benchmark_items_are_listed_and_not_sought(spark):
+    docs = spark.createDataFrame([(1, "We met 5 people there"), (2, "The answer is yes, of course")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "12"), (2, "Yes"), (3, "what is the answer to all of this")], "item_id bigint, text string")
+    assert benchmarks.benchmark_matches(docs, items).collect() == []
+    assert {r.item_id for r in benchmarks.items_too_short(items).collect()} == {1, 2}
+
+
+def test_licenses_with_named_owners_and_added_conditions(spark):
+    two, three = (next(t for name, _, t in licenses.WORDINGS if name == f"BSD-{n}-Clause") for n in (2, 3))
+    named = three.replace("the copyright holder nor", "Example Inc. nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE INC.")
+    listed = two.replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in")
+    added = two.replace("THIS SOFTWARE", "All advertising must name us. THIS SOFTWARE")  # made up: a further condition
+    docs = spark.createDataFrame(list(enumerate([named, listed, added])), "doc_id bigint, text string")
+    assert {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()} == {(0, "BSD-3-Clause"), (1, "BSD-2-Clause")}
+
+
 def test_benchmark_items_are_found_with_changed_values(spark):
     item = "If Anna drives 12 km in 30 minutes, how far does Anna drive in 90 minutes at the same speed on the road?"
     # Made up: the item inside a text, with new values, with values that don't agree, and other texts.
