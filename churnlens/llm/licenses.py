@@ -83,8 +83,8 @@ as a compiled binary, for any purpose, commercial or non-commercial, and by any
 
 # Parts of a sentence that name the owner, and what they are read as. A name may hold a stop.
 OWNERS = [
-    (r"(?is)(neither the names? of\s+).{1,200}?(\s+nor the names of)", "$1the copyright holder$2"),
-    (r"(?is)(this software is provided by\s+).{1,200}?(\W+as is\W)", "$1the copyright holders and contributors$2"),
+    (r"(?is)(neither the names? of\s+).{1,200}?\s+(nor the names of)", "$1the copyright holder $2"),
+    (r"(?is)(this software is provided by\s+).{1,200}?\W+(as is\W)", "$1the copyright holders and contributors $2"),
 ]
 
 
