@@ -16,11 +16,10 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 # Letters, marks and punctuation whose classes and lower case no Unicode version changes any
 # more. Texts of these alone are split here; others by the tokenizer's own, slower splitter.
@@ -194,6 +193,7 @@ class TextEncoder:
 
     def __init__(self, spec: str):
         config = json.loads(spec)
+        # STEPS, which the file must name, are rebuilt here rather than loaded with the whole vocabulary.
         split, letters = config["pre_tokenizer"]["pretokenizers"]
         if config["normalizer"]["normalizers"] != STEPS or (split["type"], split["behavior"], split["invert"]) != (
                 "Split", "Removed", True) or letters["type"] != "ByteLevel":
@@ -201,7 +201,8 @@ class TextEncoder:
         pattern = split["pattern"]["Regex"]
         self.words = regex.compile(pattern)
         self.settled = regex.compile(SETTLED)
-        self.normalizer = Tokenizer.from_str(spec).normalizer
+        self.normalizer = normalizers.Sequence(
+            [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()])
         self.splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.special = {t["content"]: (t["id"],) for t in config["added_tokens"]}
         names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
@@ -228,14 +229,6 @@ def _encoder(spec: str) -> TextEncoder:
     return TextEncoder(spec)
 
 
-@functools.lru_cache(maxsize=1)
-def _vocabulary(spec: str) -> pa.Array:
-    """The text of each id."""
-    config = json.loads(spec)
-    texts = {i: t for t, i in config["model"]["vocab"].items()} | {t["id"]: t["content"] for t in config["added_tokens"]}
-    return pa.array([texts.get(i) for i in range(max(texts) + 1)])
-
-
 class Bpe:
     """The tokenizer in the file ``path``, which the driver reads and sends to the executors.
 
@@ -247,8 +240,11 @@ class Bpe:
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
             spec = file.read()
-        _encoder(spec)  # an unsuitable file fails here, not in a task
+        config = json.loads(spec)
+        TextEncoder(spec)  # an unsuitable file fails here, not in a task
         self._spec = spark.sparkContext.broadcast(spec)
+        texts = {i: t for t, i in config["model"]["vocab"].items()} | {t["id"]: t["content"] for t in config["added_tokens"]}
+        self._texts = json.dumps([texts.get(i) for i in range(max(texts) + 1)])
 
     def encode(self, text: Column | str) -> Column:
         shared = self._spec
@@ -266,12 +262,5 @@ class Bpe:
         return F.arrow_udf(run, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
-        shared = self._spec
-
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = _vocabulary(shared.value)
-            for lists in batches:
-                words = pa.ListArray.from_arrays(lists.offsets, vocabulary.take(lists.values))
-                yield pc.fill_null(pc.binary_join(words, " "), "")
-
-        return F.arrow_udf(run, "string")(F.coalesce(ids, F.array().cast("array<int>")))
+        texts = F.from_json(F.lit(self._texts), "array<string>")  # worked out once, when the query is planned
+        return F.coalesce(F.array_join(F.transform(ids, lambda i: F.get(texts, i)), " "), F.lit(""))
