@@ -25,7 +25,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 # more. Texts of these alone are split here; others by the tokenizer's own, slower splitter.
 SETTLED = r"[\x00-˿Ѐ-ԯ‐-‧ぁ-ゖァ-ヺ一-龥가-힣]*"
 # Words and token pairs remembered by one Python worker.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 STEPS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
