@@ -15,9 +15,11 @@ and a lost executor recomputes from the checkpoint.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -512,23 +514,37 @@ SAVED_BY = {
 }
 
 
+def new_run(models_dir: str, job: str) -> str:
+    """The folder of a new run of a training job; names sort by time."""
+    return f"{models_dir}/{job}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_run(spark: SparkSession, models_dir: str, job: str) -> str | None:
+    """The folder of the latest run that finished: a job writes its predictions last."""
+    runs = sorted(sinks.list_children(spark, f"{models_dir}/{job}"), reverse=True)
+    return next((f"{models_dir}/{job}/{run}" for run in runs
+                 if sinks.path_exists(spark, f"{models_dir}/{job}/{run}/predictions/_SUCCESS")), None)
+
+
 def score_saved_models(p: Prepared, models_dir: str, out_dir: str, cutoff: int = SCORING_CUTOFF) -> DataFrame:
-    """Scores of all users at ``cutoff`` by every model saved below ``models_dir``; nothing is fitted again.
+    """Scores of all users at ``cutoff`` by the newest models saved below ``models_dir``.
 
-    A training job that has not finished there yet runs first. Tenure models score the users
+    Only a training job that never finished there runs first. Tenure models score the users
     in their first days only.
     """
-    for name, (train, _) in SAVED_BY.items():
-        if not sinks.path_exists(p.spark, f"{models_dir}/{name}/predictions/_SUCCESS"):
-            train(p, f"{models_dir}/{name}")
+    saved = {}
+    for job, (train, _) in SAVED_BY.items():
+        if not newest_run(p.spark, models_dir, job):
+            train(p, new_run(models_dir, job))
+        saved[job] = f"{newest_run(p.spark, models_dir, job)}/models"
     names = [m for _, models in SAVED_BY.values() for m in models]
     rows = build_training_set(p.with_tables(p.users, p.daily, cutoffs=(cutoff,)), models=names).table
     scored = None
-    for name, (_, models) in SAVED_BY.items():
+    for job, (_, models) in SAVED_BY.items():
         if models:
-            part = ModelSuite.load(f"{models_dir}/{name}/models", models).score(rows)
+            part = ModelSuite.load(saved[job], models).score(rows)
         else:
-            part = score_recent(TenureModels.load(f"{models_dir}/{name}/models", p.spark), recent_rows_at(p, cutoff))
+            part = score_recent(TenureModels.load(saved[job], p.spark), recent_rows_at(p, cutoff))
         part = part.select("user_id", "cutoff", "model", "score")
         scored = part if scored is None else scored.unionByName(part)
     return sinks.write_predictions(scored, out_dir)

@@ -7,14 +7,16 @@ returns a lazy DataFrame (jobs that must write or fit do so and return what they
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import MAX_RECENT_TENURE, SCORING_CUTOFF, VALIDATION_CUTOFF
-from churnlens.models import gbdt, leaves, recent_models
+from churnlens.models import behaviour, gbdt, leaves, recent_models
 from churnlens.operators import (
-    align, encoding, evaluation, features, intervals, kernels, recent, reports, rolling, samples, sequences, sessions, survival,
-    video_context)
+    align, encoding, evaluation, features, intervals, kernels, patterns, recent, reports, rolling, samples, sequences, sessions,
+    survival, video_context)
 from churnlens.operators.features import numeric_feature_columns
 from churnlens.plans import jobs
 from churnlens.plans.prepared import Prepared
@@ -205,6 +207,22 @@ def route_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.route_predictions(main, tenure_scores)
 
 
+def activity_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent event sequences of the two weeks up to day 16, with how many of their users stayed active."""
+    p = _prep(spark, data_dir, cutoffs=(16,))
+    histories = patterns.daily_type_sets(p.samples, p.daily, p.window)
+    labels = samples.label_active(p.samples, p.daily, p.horizon, p.last_day)
+    return patterns.activity_patterns(histories.join(labels, ["user_id", "cutoff"]))
+
+
+def behaviour_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every new user's daily states and behaviour type; the types themselves are written beside."""
+    users = cut_lineage(behaviour.daily_states(_prep(spark, data_dir).daily))
+    types = behaviour.fit_behaviour_types(users)
+    types.table(spark).write.parquet(new_workspace(spark, "behaviour-types"))
+    return types.assign(users)
+
+
 def hazard_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely new users are to stay silent for 1 to 7 days, per day since they registered."""
     p = _prep(spark, data_dir)
@@ -465,21 +483,30 @@ def fit_recent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent_models.score_recent(models, train).select("user_id", "tenure", "model", "score")
 
 
+def _model_store(spark: SparkSession, data_dir: str) -> str:
+    """Where the training jobs of these logs keep their models, whatever the logs hold today."""
+    return f"{checkpoint_root(spark)}/models-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _training_run(spark: SparkSession, data_dir: str, job: str) -> str:
+    return jobs.new_run(_model_store(spark, data_dir), job)
+
+
 def train_main_gbdt_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = jobs.main_gbdt_job(_prep(spark, data_dir).materialised(), new_workspace(spark, "main-gbdt"))
+    out = jobs.main_gbdt_job(_prep(spark, data_dir).materialised(), _training_run(spark, data_dir, "main-gbdt"))
     return out.select("user_id", "cutoff", "model", "score")
 
 
 def train_hybrid_nets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.hybrid_nets_job(_prep(spark, data_dir).materialised(), new_workspace(spark, "hybrid-nets"))
+    return jobs.hybrid_nets_job(_prep(spark, data_dir).materialised(), _training_run(spark, data_dir, "hybrid-nets"))
 
 
 def train_leaf_deepfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.leaf_deepfm_job(_prep(spark, data_dir).materialised(), new_workspace(spark, "leaf-deepfm"))
+    return jobs.leaf_deepfm_job(_prep(spark, data_dir).materialised(), _training_run(spark, data_dir, "leaf-deepfm"))
 
 
 def recent_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.recent_users_job(_prep(spark, data_dir).materialised(), new_workspace(spark, "recent-users"))
+    return jobs.recent_users_job(_prep(spark, data_dir).materialised(), _training_run(spark, data_dir, "recent-users"))
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,6 +535,9 @@ def registration_feature_ablation_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def score_saved_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved model's scores at the scoring cutoff; models are trained only on the first call."""
-    models = f"{checkpoint_root(spark)}/saved-models-{_seen(spark, data_dir)}"
-    return jobs.score_saved_models(_prep(spark, data_dir).materialised(), models, new_workspace(spark, "daily-scores"))
+    """All users scored at the scoring cutoff by the newest saved models of the training jobs.
+
+    New log rows do not start a new training; only a job that never finished runs first.
+    """
+    return jobs.score_saved_models(_prep(spark, data_dir).materialised(), _model_store(spark, data_dir),
+                                   new_workspace(spark, "daily-scores"))

@@ -71,10 +71,20 @@ def test_saved_models_give_the_scores_of_their_training(spark, folder, monkeypat
     p = Prepared.from_folder(spark, folder).materialised()
     scored = {(r.user_id, r.model): r.score for r in jobs.score_saved_models(p, f"{root}/models", f"{root}/a").collect()}
     trained = {(r.user_id, r.model): r.score for name in jobs.SAVED_BY
-               for r in spark.read.parquet(f"{root}/models/{name}/predictions").collect()}
+               for r in spark.read.parquet(f"{jobs.newest_run(spark, f'{root}/models', name)}/predictions").collect()}
     assert scored.keys() == trained.keys()
     assert all(abs(scored[k] - trained[k]) < 1e-9 for k in trained)
 
+    def refuse(*_):
+        raise AssertionError("a saved model was trained again")
+    # The next day: one more user, and no new training.
+    monkeypatch.setattr(jobs, "SAVED_BY", {n: (refuse, models) for n, (_, models) in jobs.SAVED_BY.items()})
+    new_user = p.users.limit(1).withColumns({"user_id": F.lit(-5).cast("bigint"), "reg_day": F.lit(30).cast("int")})
+    new_day = p.daily.limit(1).withColumns({"user_id": F.lit(-5).cast("bigint"), "day": F.lit(30).cast("int")})
+    later = p.with_tables(p.users.union(new_user), p.daily.union(new_day))
+    again = {(r.user_id, r.model): r.score for r in jobs.score_saved_models(later, f"{root}/models", f"{root}/b").collect()}
+    assert again.keys() == trained.keys() | {(-5, "leaf_deepfm"), (-5, "tenure_1")}
+
 
 def test_tuning_ranks_every_setting_and_saves_the_best(spark, folder):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
