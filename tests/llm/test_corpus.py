@@ -161,6 +161,17 @@ def test_shards_hold_equal_bytes_and_keep_copies_together(spark):
     assert all(len(p) == 1 for p in places.values())
 
 
+def test_tasks_finish_small_parts_as_the_whole_tree_would(spark, monkeypatch):
+    docs = spark.read.parquet(scale_dir("sf0.01") + "/documents.parquet")
+
+    def placed():
+        return {r.doc_id: r.shard for r in sharding.shard_documents(docs, shards=37).select("doc_id", "shard").collect()}
+    whole = placed()
+    assert set(whole.values()) == set(range(37))
+    monkeypatch.setattr(sharding, "OPEN_PARTS", 4)
+    assert placed() == whole
+
+
 def test_sharding_takes_odd_rows(odd):
     found = sharding.shard_documents(odd.withColumn("shard", F.lit("old")), shards=3).collect()
     assert sorted(r.doc_id for r in found) == list(range(len(ODD_TEXTS))) and {r.shard for r in found} <= {0, 1, 2}
