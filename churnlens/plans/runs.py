@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import MAX_RECENT_TENURE, SCORING_CUTOFF, VALIDATION_CUTOFF
-from churnlens.models import behaviour, gbdt, leaves, recent_models
+from churnlens.models import behaviour, gbdt, importance, leaves, recent_models
 from churnlens.operators import (
     align, encoding, evaluation, features, intervals, kernels, patterns, recent, reports, rolling, samples, sequences, sessions,
     survival, video_context)
 from churnlens.operators.features import numeric_feature_columns
-from churnlens.plans import jobs
+from churnlens.plans import jobs, upkeep
 from churnlens.plans.prepared import Prepared
 from churnlens.session import checkpoint_root, cut_lineage, new_workspace
 from churnlens.sources import cohort, ingest, prep, sinks
@@ -465,6 +465,14 @@ def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.calibrated_scores(_prep(spark, data_dir).materialised())
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model's inputs by how much validation AUC it loses when one of them is shuffled."""
+    table = _features_checkpointed(_prep(spark, data_dir))
+    numeric = numeric_feature_columns(table)
+    model = gbdt.fit_gbdt(table.filter(F.col("split") == "train"), numeric)
+    return importance.feature_importance(model, table.filter(F.col("cutoff") == VALIDATION_CUTOFF), numeric)
+
+
 def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate weightings of the fitted models, ranked by validation AUC."""
     ts, suite = _suite_at_validation(spark, data_dir, jobs.MAIN_MODELS)
@@ -541,3 +549,13 @@ def score_saved_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return jobs.score_saved_models(_prep(spark, data_dir).materialised(), _model_store(spark, data_dir),
                                    new_workspace(spark, "daily-scores"))
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This week's models against those trained a week earlier; the better of each kind is saved as the one in use."""
+    return upkeep.retrain_and_promote(_prep(spark, data_dir).materialised(), new_workspace(spark, "models-in-use"))
+
+
+def late_rows_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features and main-model AUC as known on the day of scoring, against the complete logs."""
+    return upkeep.late_rows_impact(_prep(spark, data_dir))

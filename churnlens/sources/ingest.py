@@ -162,11 +162,11 @@ def ingest_activity_log(launches: DataFrame, uploads: DataFrame, video_actions:
 
 def accepted_events(launches: DataFrame, uploads: DataFrame, video_actions: DataFrame,
                     period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
-    """Accepted events with their source and time, for jobs that need more than the day."""
+    """Accepted events with their source, time and first arrival, for jobs that need more than the day."""
     firsts = dedupe_video_actions(video_actions.drop("page", "video_id", "author_id")).withColumn("duplicate", F.lit(False))
     rows = launch_rows(launches).unionByName(upload_rows(uploads)).unionByName(action_rows(firsts))
     return (classify(rows, period_start, days).filter(F.col("reason").isNull())
-            .select("user_id", "day", "event_ts", "source", "event_type", "value"))
+            .select("user_id", "day", "event_ts", "ingest_ts", "source", "event_type", "value"))
 
 
 def accepted_video_actions(video_actions: DataFrame, period_start: str = PERIOD_START, days: int = PERIOD_DAYS) -> DataFrame:
