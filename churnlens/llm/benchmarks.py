@@ -8,7 +8,7 @@ throughout; a text that only happens to have the same form does not.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,14 +55,22 @@ def template(text: str) -> Column:
     return F.get(F.transform(F.array(tokens), _typed), F.lit(0))
 
 
-def _windows(words: Column, size: int) -> Column:
-    """A hash per window of ``size`` template words; an array shorter than that has none."""
-    def hashed(codes: Column) -> Column:
-        count = F.greatest(F.size(codes) - (size - 1), F.lit(0))
-        return F.transform(F.slice(codes, F.lit(1), count),
-                           lambda h, i: F.xxhash64(h, *[F.get(codes, i + k) for k in range(1, size)]))
+def _windows(words: Column, sizes: Sequence[int]) -> Column:
+    """For each size, in rising order, the hashes of all windows of so many template words.
 
-    return F.get(F.transform(F.array(F.transform(words, lambda x: F.xxhash64(x["word"]))), hashed), F.lit(0))
+    Hashes of 1, 2, 4, ... words are built from each other, and a window joins the two runs that cover it,
+    so all sizes share the work. An array shorter than a window has none of it.
+    """
+    def joined(runs: Column, step: int) -> Column:
+        return F.transform(F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0))),
+                           lambda h, i: F.xxhash64(h, F.get(runs, i + step), F.lit(step)))
+
+    def longer(runs: Column, length: int, wanted: list[int]) -> Column:
+        windows = F.array(*[joined(runs, n - length) for n in wanted if n <= 2 * length]).cast("array<array<bigint>>")
+        rest = [n for n in wanted if n > 2 * length]
+        return F.concat(windows, _once(joined(runs, length), lambda x: longer(x, 2 * length, rest))) if rest else windows
+
+    return _once(F.transform(words, lambda x: F.xxhash64(x["word"])), lambda codes: longer(codes, 1, sorted(sizes)))
 
 
 def _plain_words(words: Column) -> Column:
@@ -94,19 +102,19 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     length = F.size("words")
     size = F.when(length >= 2 * window, window).when(length > window, window // 2).otherwise(length)
-    found, item = None, Window.partitionBy("item")
-    for n in sorted(r[0] for r in asked.select(size).distinct().collect()):
-        # A window that recurs in its item counts once, so a monotonous text costs no pairs of places.
-        known = (asked.where(size == n).select("item", F.posexplode(_windows(F.col("words"), n)).alias("item_at", "hash"))
-                 .groupBy("item", "hash").agg(F.min("item_at").alias("item_at"))
-                 .withColumn("n", F.least(F.lit(n), F.lead("item_at").over(item.orderBy("item_at")) - F.col("item_at")))
-                 .withColumn("total", F.sum("n").over(item)).drop("n"))
-        hits = (texts.select("doc_id", F.posexplode(_windows(template("text"), n)).alias("at", "hash"))
-                .join(broadcast_if_small(known), "hash").select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "total", F.lit(n).alias("size")))
-        found = hits if found is None else found.union(hits)
-    if found is None:
+    sizes, item = sorted(r[0] for r in asked.select(size).distinct().collect()), Window.partitionBy("item")
+    if not sizes:
         return docs.sparkSession.createDataFrame([], f"doc_id {dict(docs.dtypes)[id_col]}, "
                                                  f"item_id {dict(items.dtypes)[item_col]}, share double, changed bigint")
+    # A window that recurs in its item counts once, so a monotonous text costs no pairs of places.
+    own = F.get(_windows(F.col("words"), sizes), F.array_position(F.array(*map(F.lit, sizes)), F.col("size")).cast("int") - 1)
+    known = (asked.withColumn("size", size).select("item", "size", F.posexplode(own).alias("item_at", "hash"))
+             .groupBy("item", "size", "hash").agg(F.min("item_at").alias("item_at"))
+             .withColumn("n", F.least("size", F.lead("item_at").over(item.orderBy("item_at")) - F.col("item_at")))
+             .withColumn("total", F.sum("n").over(item)).drop("n"))
+    found = (texts.select("doc_id", F.explode(_windows(template("text"), sizes)).alias("hashes"))
+             .select("doc_id", F.posexplode("hashes").alias("at", "hash")).join(broadcast_if_small(known), "hash")
+             .select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "total", "size"))
     # A word put in or left out moves the rest of the item. So besides each shift alone, all shifts of a band
     # count together. Bands overlap by half and are half an item wide, too narrow for two copies in a row.
     band = F.floor(F.col("shift") / F.greatest(F.floor(F.col("total") / 4), F.lit(1)))
