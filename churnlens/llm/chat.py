@@ -1,9 +1,8 @@
 """Chat transcripts as training examples: every assistant turn learns from all turns before it.
 
 An example is one reply with the whole conversation so far as context, and only the reply is
-trained on. Written out in full, a conversation of n turns would take n * n / 2 turns of
-text. So the formatted turns are stored once, in order, and an example is a place in them: its
-context is everything before the reply. ``written_out`` gives the full texts.
+trained on. Examples are written out in full, so a conversation of n turns takes up to n * n / 2
+turns of text.
 
 Turns look like ``<|role|>text<|end|>``. Inside roles and texts the bar is escaped, so that
 no text can open or close a turn, and ``unescaped`` gives back the original.
@@ -32,81 +31,68 @@ def unescaped(text: str) -> str:
 
 def prefix_target_examples(conversations: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
                            role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row per turn: its place, its formatted text and what of it is trained on.
+    """One row per reply: ``context``, all that comes before it, and ``target``, the text trained on.
 
-    ``piece`` numbers the turns of a conversation from 0. A row with ``loss_chars`` not NULL is an
-    example: its context is all pieces before it and its target the ``loss_chars``
-    characters from ``loss_start`` on. Turns sort by number, then role and text, NULL first.
-    NULL roles and texts are empty; repeated rows are repeated turns.
+    ``piece`` is the turn's number in its conversation, from 0. Turns after the last reply teach
+    nothing, but are kept: the last of them has a row with the whole conversation as context and
+    ``target`` NULL. ``ends`` marks the row that completes a conversation. Turns sort by
+    number, then role and text, NULL first. NULL roles and texts are empty; repeated rows are repeated turns.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (role_col, text_col))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     turns = conversations.select(F.col(id_col).alias("conv_id"), F.col(turn_col).alias("turn"),
                                  role.alias("role"), text.alias("text"))
-    opening, body = F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>")), escaped(F.col("text"))
-    target = F.col("role") == "assistant"
-    return turns.select(
-        "conv_id", (F.row_number().over(order) - 1).alias("piece"), F.concat(opening, body, F.lit(END)).alias("formatted"),
-        F.when(target, F.length(opening)).alias("loss_start"), F.when(target, F.length(body)).alias("loss_chars"))
+    formatted = turns.withColumns({"opening": F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>")),
+                                   "body": escaped(F.col("text"))})
+    so_far = F.collect_list(F.concat("opening", "body", F.lit(END))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = formatted.select(
+        "conv_id", (F.row_number().over(order) - 1).alias("piece"), so_far.alias("before"), "opening", "body",
+        (F.col("role") == "assistant").alias("reply"), F.lead(F.lit(True)).over(order).isNull().alias("ends"))
+    rest = F.when(~F.col("reply"), F.concat("body", F.lit(END))).otherwise("")
+    return placed.where("reply or ends").select(
+        "conv_id", "piece", F.concat(F.array_join("before", ""), "opening", rest).alias("context"),
+        F.when(F.col("reply"), F.col("body")).alias("target"), "ends")
 
 
 def written_out(examples: DataFrame) -> DataFrame:
-    """(``conv_id``, ``piece``, ``context``, ``target``): each example with its context in full.
-
-    The size grows with the square of a conversation's length; meant for selected conversations.
-    """
-    target = examples.where("loss_chars is not null").select(
-        "conv_id", F.col("piece").alias("at"), F.expr("left(formatted, loss_start)").alias("opening"),
-        F.expr("substring(formatted, loss_start + 1, loss_chars)").alias("target"))
-    before = examples.select("conv_id", "piece", "formatted")
-    both = target.join(before, (target.conv_id.eqNullSafe(before.conv_id)) & (before.piece < target["at"]), "left")
-    return (both.groupBy(target.conv_id, "at", "opening", "target")
-            .agg(F.sort_array(F.collect_list(F.struct("piece", "formatted"))).alias("x"))
-            .select("conv_id", F.col("at").alias("piece"),
-                    F.concat(F.array_join("x.formatted", ""), "opening").alias("context"), "target"))
+    """(``conv_id``, ``piece``, ``context``, ``target``) of the examples that have something to learn."""
+    return examples.where("target is not null").select("conv_id", "piece", "context", "target")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read sorted formatted turns and hash each conversation piece by piece."""
+    """Hash each conversation's targets in order, and its turns from the row that completes it."""
     at: object = ()
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-
-    def row(kind):
-        values = [at, turns, every.hexdigest(), trained, loss.hexdigest(), chars]
-        kinds = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
-
-    rows: list[pa.RecordBatch] = []
-    kind = None
     for batch in batches:
-        kind = batch.column(0).type
-        for conv, formatted, start, length in zip(*(c.to_pylist() for c in batch.columns)):
+        rows = []
+        for conv, target, length, whole in zip(*(c.to_pylist() for c in batch.columns)):
             if conv != at:
-                if at != ():
-                    rows.append(row(kind))
-                at, turns, trained, chars = conv, 0, 0, 0
-                every, loss = hashlib.sha256(), hashlib.sha256()
-            role, text = formatted[2:-len(END)].split("|>", 1)
-            every.update(f"{unescaped(role)}\n{unescaped(text)}\n".encode())
-            turns, chars = turns + 1, chars + len(formatted)
-            if length is not None:
-                reply = unescaped(formatted[start:start + length])
+                at, trained, chars, loss = conv, 0, 0, hashlib.sha256()
+            chars += length
+            if target is not None:
+                reply = unescaped(target)
                 loss.update(reply.encode())
                 trained += len(reply)
+            if whole is not None:
+                turns, every = whole.split(END)[:-1], hashlib.sha256()
+                for turn in turns:
+                    role, text = turn[2:].split("|>", 1)
+                    every.update(f"{unescaped(role)}\n{unescaped(text)}\n".encode())
+                rows.append((conv, len(turns), every.hexdigest(), trained, loss.hexdigest(), chars))
+        kinds = [batch.column(0).type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
         if rows:
-            yield from pa.Table.from_batches(rows).combine_chunks().to_batches()
-            rows = []
-    if at != ():
-        yield row(kind)
+            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], names)
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
-    """Per conversation, what its formatted turns say when read back: counts and SHA-256 digests.
+    """Per conversation, what its examples say when read back: counts and SHA-256 digests.
 
-    Turns are read in order and hashed as they come, so memory doesn't grow with a conversation.
+    Only targets and the one text that holds the whole conversation move, not every context.
     """
     kind = examples.schema["conv_id"].dataType.simpleString()
-    return (examples.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
-            .select("conv_id", "formatted", "loss_start", "loss_chars")
+    whole = F.concat("context", F.when(F.col("target").isNull(), "").otherwise(F.concat("target", F.lit(END))))
+    length = F.length("context") + F.coalesce(F.length("target"), F.lit(0))
+    return (examples.select("conv_id", "piece", "target", length.alias("chars"), F.when(F.col("ends"), whole).alias("whole"))
+            .repartition("conv_id").sortWithinPartitions("conv_id", "piece").select("conv_id", "target", "chars", "whole")
             .mapInArrow(_digests, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
                         "loss_sha256 string, formatted_chars bigint"))

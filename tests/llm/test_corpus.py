@@ -371,6 +371,15 @@ def test_chat_examples_read_back_and_write_out(spark):
     assert full[4].context == full[2].context + full[2].target + "<|end|><|user|><|end|><|assistant|>"
 
 
+def test_every_reply_is_an_example_with_its_whole_context(spark):
+    # Made up: two replies, then a question without one.
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "assistant", "c"), (1, 3, "user", "d")]
+    rows = chat.prefix_target_examples(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"))
+    first, second = "<|user|>a<|end|><|assistant|>", "b<|end|><|assistant|>"
+    assert [(r.piece, r.context, r.target, r.ends) for r in rows.orderBy("piece").collect()] == [
+        (1, first, "b", False), (2, first + second, "c", False), (3, first + second + "c<|end|><|user|>d<|end|>", None, True)]
+
+
 @pytest.mark.parametrize("call", [
     quality.judge_quality, substrings.cut_repeated_passages, near_duplicates.near_duplicates, licenses.find_licenses,
     line_runs.delete_repeated_runs, mixing.mix_sources, lambda d: sharding.shard_documents(d, target_bytes=100),
