@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from churnlens.operators.video_context import video_context_features
 from churnlens.plans import runs
 from churnlens.sources import ingest
 from churnlens.sources.tables import RawLogs
@@ -49,3 +50,11 @@ def test_scans_read_only_needed_columns(spark):
     folder = os.path.join(data_root(), "sf0.001")
     plan = _plan(runs.daily_activity(spark, folder))
     assert "caption" not in plan and "tags" not in plan and "app_version" not in plan
+
+
+def test_video_context_deals_busy_owners_out_again_after_the_join(spark):
+    samples = spark.createDataFrame([(1, 14, 1)], "user_id LONG, cutoff INT, reg_day INT")
+    actions = spark.createDataFrame([(1, 1, 3, "feed", 5, 2)],
+                                    "action_id LONG, user_id LONG, day INT, page STRING, video_id LONG, author_id LONG")
+    plan = video_context_features(samples, actions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(sample") == 2  # own actions and those of others
