@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
 from pyspark.ml.common import _py2java
 from pyspark.ml.linalg import DenseMatrix, Vectors
@@ -25,10 +25,11 @@ DIRECT_TASKS = 64
 MEAN_DECAY, SQUARE_DECAY, LEAST = 0.9, 0.999, 1e-8
 
 
-def _packed(offsets: np.ndarray):
+def _packed(offsets: np.ndarray, size: int):
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
+        for batch in batches:
+            for i in range(0, len(batch), size):
+                rows = batch.iloc[i:i + size]
                 places = (np.stack(rows["leaves"].to_numpy()) + offsets).astype(np.int32)
                 yield pd.DataFrame({"places": [places.tobytes()], "labels": [rows["label"].to_numpy(np.float64).tobytes()]})
     return pack
@@ -70,10 +71,14 @@ def fit_leaf_factors(rows: DataFrame, sizes: np.ndarray, fm: FMClassifier) -> FM
     fm._transfer_params_to_java()
     weights = np.array(list(fm._java_obj.initCoefficients(count).toArray()))
     offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    blocks = (rows.select("leaves", "label").mapInPandas(_packed(offsets), "places BINARY, labels BINARY").rdd
-              .map(lambda r: (np.frombuffer(r.places, np.int32).reshape(-1, fields), np.frombuffer(r.labels)))).persist()
+    # Every pass waits for its slowest task, so all tasks get equal shares.
+    tasks = sc.defaultParallelism
+    blocks = (rows.select("leaves", "label").mapInPandas(_packed(offsets, ROWS_PER_STEP), "places BINARY, labels BINARY")
+              .repartition(tasks).rdd
+              .map(lambda r: (np.frombuffer(r.places, np.int32).reshape(-1, fields), np.frombuffer(r.labels)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
-    depth = 1 if blocks.getNumPartitions() <= DIRECT_TASKS else 2
+    depth = 1 if tasks <= DIRECT_TASKS else 2
     mean, square = np.zeros(len(weights)), np.zeros(len(weights))
     try:
         for step in range(1, fm.getMaxIter() + 1):
