@@ -14,10 +14,15 @@ from churnlens.models.perceptrons import fit_by_descent
 
 
 def test_descent_gives_the_weights_of_the_plain_learner(spark):
-    values = np.random.default_rng(3).normal(size=(512, 5))
-    rows = spark.createDataFrame([(float(v[0] * v[1] > v[2]), Vectors.dense(v)) for v in values], ["label", "features"]).coalesce(1)
+    values = np.random.default_rng(3).normal(size=(2500, 5))
+    rows = spark.createDataFrame([(float(v[0] * v[1] > v[2]), Vectors.dense(v)) for v in values], ["label", "features"]).repartition(2).persist()
     mlp = MultilayerPerceptronClassifier(solver="gd", maxIter=60, stepSize=0.5, seed=11, layers=[5, 6, 4, 2])
-    plain, model = mlp.fit(rows), fit_by_descent(rows, mlp)
+    # Neither partition fills its last stack of 128 rows, and Arrow batches end within stacks.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    try:
+        plain, model = mlp.fit(rows), fit_by_descent(rows, mlp)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert np.allclose(model.weights.toArray(), plain.weights.toArray(), rtol=0, atol=1e-4)
     start = mlp.copy({mlp.maxIter: 1}).fit(rows).weights.toArray()
     assert np.abs(model.weights.toArray() - start).max() > 0.05
