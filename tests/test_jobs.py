@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,19 @@ def test_tuning_ranks_every_setting_and_saves_the_best(spark, folder):
     assert [r["rank"] for r in rows] == [1, 2] and {r.trees for r in rows} == {2, 4}
     assert rows[0].auc >= rows[1].auc and len({(r.samples, r.positives) for r in rows}) == 1
     assert gbdt.load_model(f"{root}/model").stages[-1].getNumTrees == rows[0].trees
+
+
+def test_fits_that_do_not_need_each_other_run_side_by_side(spark, monkeypatch):
+    # Each barrier breaks unless all its jobs or fits are under way at the same time.
+    trained, fitted = threading.Barrier(2, timeout=30), threading.Barrier(2, timeout=30)
+    monkeypatch.setattr(jobs, "SAVED_BY", {name: (lambda p, out_dir: trained.wait(), ()) for name in ("one", "two")})
+    jobs.train_missing(Prepared(spark, None), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+    table = spark.createDataFrame([(1, 14, 0), (2, 23, 1), (3, 30, None)], "user_id LONG, cutoff INT, label INT")
+
+    def fit(ts, rows, models):
+        fitted.wait()
+        return sorted(r.user_id for r in rows.collect())
+
+    monkeypatch.setattr(jobs.ModelSuite, "fit", fit)
+    assert jobs.fit_to_validate_and_to_use(jobs.TrainingSet(table, [], [], 14, 23, (14,)), ("gbdt",)) == ([1], [1, 2])
